@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions import html as html_rules
-from lexigraph.operators.crawl import crawl_replay, distinct_fetches
-from lexigraph.operators.manifest import INVESTOPEDIA, WIKI, seed_entities
-from lexigraph.session import ship_by_value
+from lexigraph.operators.crawl import crawl_replay
+from lexigraph.operators.manifest import WIKI, seed_entities
+from lexigraph.session import python_stage_partitions, ship_by_value
 
 # Related entity names are list texts of this many code points, inclusive.
 RELATED_MIN_CHARS = 5
@@ -26,7 +26,13 @@ RELATED_MAX_CHARS = 14
 def page_features(pages: DataFrame) -> DataFrame:
     """Parse each distinct page (``fetch_id``, ``html``) into its features."""
     ship_by_value(html_rules)
-    src = pages.filter(F.col("html").isNotNull()).select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    n = python_stage_partitions(pages.sparkSession)
+    src = (
+        pages.filter(F.col("html").isNotNull())
+        .select("fetch_id", "html")
+        .repartition(n, "fetch_id")
+        .dropDuplicates(["fetch_id"])
+    )
     return src.mapInPandas(html_rules.features_batches, html_rules.FEATURE_SCHEMA)
 
 
@@ -55,29 +61,29 @@ def article_choice_expr():
 
 
 def wiki_paragraph_content(fetched_pages: DataFrame) -> DataFrame:
-    feats = page_features(distinct_fetches(fetched_pages))
+    feats = page_features(fetched_pages)
     content = wiki_content_expr()
     return feats.select("fetch_id", content.alias("content"), F.length(content).cast("int").alias("n_chars"))
 
 
 def page_list_texts(fetched_pages: DataFrame) -> DataFrame:
-    feats = page_features(distinct_fetches(fetched_pages))
+    feats = page_features(fetched_pages)
     exploded = feats.select("fetch_id", F.posexplode("list_texts").alias("pos", "list_text"))
     return exploded.select("fetch_id", (F.col("pos") + 1).cast("int").alias("list_no"), "list_text")
 
 
 def wiki_related_entities(fetched_pages: DataFrame) -> DataFrame:
-    feats = page_features(distinct_fetches(fetched_pages))
+    feats = page_features(fetched_pages)
     return feats.select("fetch_id", related_entities_expr().alias("related_entities"))
 
 
 def page_titles(fetched_pages: DataFrame) -> DataFrame:
-    feats = page_features(distinct_fetches(fetched_pages))
+    feats = page_features(fetched_pages)
     return feats.select("fetch_id", F.coalesce("title", F.lit("")).alias("title"))
 
 
 def article_texts(fetched_pages: DataFrame) -> DataFrame:
-    feats = page_features(distinct_fetches(fetched_pages))
+    feats = page_features(fetched_pages)
     choice = article_choice_expr()
     return feats.select("fetch_id", choice["text"].alias("article"), choice["rule"].alias("extracted_from"))
 
@@ -154,12 +160,5 @@ def content_length_quantiles(records: DataFrame, quantiles=(0.5, 0.9, 0.99), acc
     agg = records.groupBy("source").agg(
         F.percentile_approx(F.length("text"), qs, accuracy).alias("v")
     )
-    zipped = agg.select("source", F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("chars"))).alias("z"))
-    return zipped.select("source", F.col("z.q").alias("q"), F.col("z.chars").cast("bigint").alias("chars"))
-
-
-__all__ = [
-    "INVESTOPEDIA",
-    "WIKI",
-    "page_features",
-]
+    exploded = agg.select("source", F.posexplode("v").alias("i", "chars"))
+    return exploded.select("source", F.element_at(qs, F.col("i") + 1).alias("q"), F.col("chars").cast("bigint"))

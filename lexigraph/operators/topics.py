@@ -131,11 +131,11 @@ def top_terms(centroids: DataFrame, n: int = 1, decimals: int = 9) -> DataFrame:
     return ranked.filter(F.col("rank") <= n).select("cluster_id", "rank", "term", "weight")
 
 
-def cluster_report(assignments: DataFrame) -> DataFrame:
-    """Assignments in report order (cluster id, text, fetch id, line number),
+def cluster_report(assignments: DataFrame, keys=("fetch_id", "line_no")) -> DataFrame:
+    """Assignments in report order (cluster id, text, then the row key),
     numbered from 1."""
-    order = [F.col("cluster_id"), F.col("relations"), F.col("fetch_id"), F.col("line_no")]
-    ranked = with_positions(assignments.select("cluster_id", "relations", "fetch_id", "line_no"), order)
+    order = [F.col("cluster_id"), F.col("relations")] + [F.col(k) for k in keys]
+    ranked = with_positions(assignments.select("cluster_id", "relations", *keys), order)
     return ranked.select(F.col("position").cast("bigint").alias("position"), "cluster_id", "relations")
 
 

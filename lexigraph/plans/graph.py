@@ -149,3 +149,52 @@ def approx_degree_quantiles(spark: SparkSession, base_dir: str, quantiles=(0.5,
     v = deg.agg(F.percentile_approx("degree", qs, accuracy).alias("v"))
     exploded = v.select(F.posexplode("v").alias("i", "degree"))
     return exploded.select(F.element_at(qs, F.col("i") + 1).alias("q"), F.col("degree").cast("bigint"))
+
+
+# ---------------------------------------------------------------- loads
+
+def load_triples_into_store(spark: SparkSession, triples: DataFrame, entities: DataFrame, relations: DataFrame,
+                            store_path: str):
+    """Merge triples into the graph store at ``store_path`` (created from the
+    given stored graph when missing): vertices first, then edges."""
+    from lexigraph.sinks.graph_store import GraphStore
+
+    store = GraphStore(spark, store_path).initialize(entities, relations)
+    store.upsert(triples)
+    return store
+
+
+def load_knowledge_graph(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the current answers' triples into the stored graph; return the
+    edge set after the merge, flagged ``is_new`` when absent from the
+    previously stored edges."""
+    from lexigraph.session import work_path
+
+    relations = read_table(spark, base_dir, "kg_relations")
+    entities = read_table(spark, base_dir, "kg_entities")
+    store = load_triples_into_store(
+        spark, new_triples(spark, base_dir), entities, relations, store_path or work_path(spark, "graph_store")
+    )
+    before = relations.select("src", "relation", "dst", F.lit(False).alias("is_new"))
+    out = store.edges().join(before, ["src", "relation", "dst"], "left")
+    return out.select("src", "relation", "dst", F.coalesce("is_new", F.lit(True)).alias("is_new"), "loaded_at")
+
+
+def load_knowledge_graph_entities(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the entities named by current-answer triples into the stored
+    vertex set; return all vertices, flagged ``is_new`` when not stored before."""
+    from lexigraph.session import work_path
+    from lexigraph.sinks.graph_store import GraphStore
+
+    entities = read_table(spark, base_dir, "kg_entities")
+    path = store_path or work_path(spark, "graph_store")
+    store = GraphStore(spark, path)
+    if not store.exists():
+        entities.select("name", "loaded_at").write.mode("overwrite").parquet(store.vertices_path)
+    triples = new_triples(spark, base_dir)
+    store.missing_vertices(triples).select("name", F.current_timestamp().alias("loaded_at")).write.mode(
+        "append"
+    ).parquet(store.vertices_path)
+    before = entities.select("name", F.lit(False).alias("is_new"))
+    out = store.vertices().join(before, "name", "left")
+    return out.select("name", F.coalesce("is_new", F.lit(True)).alias("is_new"), "loaded_at")

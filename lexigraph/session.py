@@ -45,6 +45,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def python_stage_partitions(spark: SparkSession) -> int:
+    """Partitions for a CPU-heavy Python stage.
+
+    Parsing costs far more per byte than a shuffle, so such stages get an
+    explicit partition count (adaptive execution does not coalesce it): the
+    larger of the cluster's default parallelism and
+    ``spark.sql.shuffle.partitions``, which is sized for the data.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def ship_by_value(*modules) -> None:
     """Pickle helper modules by value so Python workers need no install."""
     import pyspark.cloudpickle as cloudpickle
