@@ -122,3 +122,144 @@ def concept_cooccurrence(spark: SparkSession, base_dir: str, min_documents: int
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents")).filter(
         F.col("documents") >= min_documents
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (as views under their own names)
+# that state what the jobs above return; tests compare the two.
+
+LF = "chr(10)"
+BLOCKS = f"string_split(answer, {LF} || {LF})"
+
+DISTINCT_ANSWERS_CTE = "a AS (SELECT DISTINCT * FROM model_answers)"
+
+CURRENT_ANSWERS_CTE = """cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY answered_at DESC, answer_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM model_answers) WHERE answer IS NOT NULL)
+  WHERE rn = 1)"""
+
+
+def relation_lines_cte(source: str, keys: str) -> str:
+    """``lines``: the relation lines of the answers in CTE ``source``."""
+    return f"""blk AS (SELECT {keys}, {BLOCKS} AS blocks FROM {source} WHERE answer IS NOT NULL),
+lst AS (SELECT {keys}, list_slice(string_split(blocks[2], {LF}), 2, 2147483647) AS ls FROM blk WHERE len(blocks) >= 2),
+lines AS (SELECT {keys}, CAST(generate_subscripts(ls, 1) AS INTEGER) AS line_no, unnest(ls) AS line FROM lst)"""
+
+
+def parsed_lines_cte(keys: str) -> str:
+    """``parsed``: lines cleaned and split by the literal rule, with a reason."""
+    return f"""cleaned AS (
+  SELECT {keys}, line_no, line = '' AS empty, regexp_replace(line, '^[\\p{{Nd}}\\-. ]+', '') AS line FROM lines),
+sp AS (SELECT *, string_split(line, '->') AS parts, string_split(string_split(line, '->')[1], '-') AS lp FROM cleaned),
+parsed AS (
+  SELECT {keys}, line_no, line,
+    CASE WHEN empty THEN 'empty' WHEN len(parts) < 2 THEN 'no_arrow' WHEN len(parts) > 2 THEN 'many_arrows'
+         WHEN len(lp) < 2 THEN 'no_relation' END AS reason,
+    trim(lp[1], '()') AS src, trim(lp[2], '[]') AS relation, trim(parts[2], '()') AS dst
+  FROM sp)"""
+
+
+ANSWER_TRIAGE_SQL = f"""WITH {DISTINCT_ANSWERS_CTE},
+n AS (SELECT answer_id, fetch_id, answer, CAST(coalesce(len({BLOCKS}), 0) AS INTEGER) AS n_blocks FROM a)
+SELECT answer_id, fetch_id, n_blocks >= 2 AS ok,
+  CASE WHEN n_blocks >= 2 THEN NULL WHEN answer IS NULL THEN 'call_failed' ELSE 'no_relation_block' END AS reason,
+  n_blocks
+FROM n"""
+
+ANSWER_SUMMARIES_SQL = f"""WITH {DISTINCT_ANSWERS_CTE}
+SELECT answer_id, fetch_id,
+  array_to_string(list_slice(string_split(({BLOCKS})[1], {LF}), 2, 2147483647), {LF}) AS summary
+FROM a WHERE answer IS NOT NULL"""
+
+ANSWER_RELATION_LINES_SQL = f"""WITH {DISTINCT_ANSWERS_CTE},
+{relation_lines_cte("a", "answer_id, fetch_id")}
+SELECT answer_id, fetch_id, line_no, line FROM lines"""
+
+RELATION_LINES_CLEAN_SQL = f"""WITH {DISTINCT_ANSWERS_CTE},
+{relation_lines_cte("a", "answer_id, fetch_id")}
+SELECT answer_id, fetch_id, line_no, regexp_replace(line, '^[\\p{{Nd}}\\-. ]+', '') AS line
+FROM lines WHERE line <> ''"""
+
+TRIPLES_LITERAL_SQL = f"""WITH {DISTINCT_ANSWERS_CTE},
+{relation_lines_cte("a", "answer_id, fetch_id")},
+{parsed_lines_cte("answer_id, fetch_id")}
+SELECT answer_id, fetch_id, line_no, src, relation, dst FROM parsed WHERE reason IS NULL"""
+
+TRIPLE_REJECTS_SQL = f"""WITH {DISTINCT_ANSWERS_CTE},
+{relation_lines_cte("a", "answer_id, fetch_id")},
+{parsed_lines_cte("answer_id, fetch_id")}
+SELECT answer_id, fetch_id, line_no, line, reason FROM parsed WHERE reason IS NOT NULL AND reason <> 'empty'"""
+
+STRICT_TRIPLE_PATTERN = r"^[^(]*\((.+)\)\s*-\s*\[:?([^\]]+)\]\s*->\s*\((.+)\)[\s.,;]*$"
+
+TRIPLES_CLEAN_SQL = f"""WITH {DISTINCT_ANSWERS_CTE},
+{relation_lines_cte("a", "answer_id, fetch_id")},
+c AS (SELECT answer_id, fetch_id, line_no, regexp_replace(line, '^[\\p{{Nd}}\\-. ]+', '') AS line
+      FROM lines WHERE line <> '')
+SELECT answer_id, fetch_id, line_no,
+  regexp_extract(line, '{STRICT_TRIPLE_PATTERN}', 1) AS src,
+  regexp_extract(line, '{STRICT_TRIPLE_PATTERN}', 2) AS relation,
+  regexp_extract(line, '{STRICT_TRIPLE_PATTERN}', 3) AS dst
+FROM c WHERE len(string_split(line, '->')) = 2 AND regexp_matches(line, '{STRICT_TRIPLE_PATTERN}')"""
+
+CURRENT_ANSWERS_SQL = f"""WITH {CURRENT_ANSWERS_CTE},
+calls AS (SELECT fetch_id, count(DISTINCT answer_id) AS calls FROM model_answers GROUP BY fetch_id)
+SELECT fetch_id, answer_id, model, answered_at, answer, calls FROM cur JOIN calls USING (fetch_id)"""
+
+# ``t``: the triples of the current answers, the base of most graph queries.
+CURRENT_TRIPLES_CTE = f"""{CURRENT_ANSWERS_CTE},
+{relation_lines_cte("cur", "fetch_id, answer_id")},
+{parsed_lines_cte("fetch_id, answer_id")},
+t AS (SELECT fetch_id, answer_id, line_no, src, relation, dst FROM parsed WHERE reason IS NULL)"""
+
+ANSWERS_TO_TRIPLES_SQL = f"""WITH {CURRENT_TRIPLES_CTE}
+SELECT fetch_id, answer_id, line_no, src, relation, dst FROM t"""
+
+TRIPLE_TEXTS_SQL = f"""WITH {CURRENT_TRIPLES_CTE}
+SELECT fetch_id, line_no, replace(concat_ws(' ', src, relation, dst), 'of', '') AS relations FROM t"""
+
+EXTRACTION_YIELD_SQL = f"""WITH {CURRENT_ANSWERS_CTE},
+{relation_lines_cte("cur", "fetch_id, answer_id")},
+{parsed_lines_cte("fetch_id, answer_id")},
+counts AS (SELECT fetch_id, count(*) AS lines, count(*) FILTER (WHERE reason = 'empty') AS empty_lines,
+  count(*) FILTER (WHERE reason IS NULL) AS triples,
+  count(*) FILTER (WHERE reason IS NOT NULL AND reason <> 'empty') AS rejected
+  FROM parsed GROUP BY fetch_id)
+SELECT fetch_id, answer_id, len({BLOCKS}) >= 2 AS ok,
+  CAST(coalesce(lines, 0) AS INTEGER) AS lines, CAST(coalesce(empty_lines, 0) AS INTEGER) AS empty_lines,
+  CAST(coalesce(triples, 0) AS INTEGER) AS triples, CAST(coalesce(rejected, 0) AS INTEGER) AS rejected
+FROM cur LEFT JOIN counts USING (fetch_id)"""
+
+# Unicode white space as an RE2 class (the characters of str.isspace).
+WHITESPACE_RE2 = (
+    r"\x{9}\x{A}\x{B}\x{C}\x{D}\x{1C}\x{1D}\x{1E}\x{1F}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+
+SUMMARY_LENGTH_CHECK_SQL = f"""WITH s AS ({ANSWER_SUMMARIES_SQL})
+SELECT answer_id, fetch_id, CAST(len(regexp_extract_all(summary, '[^{WHITESPACE_RE2}]+')) AS INTEGER) AS words,
+  len(regexp_extract_all(summary, '[^{WHITESPACE_RE2}]+')) > 128 AS over_limit, summary = '' AS empty
+FROM s"""
+
+ANSWER_HEALTH_BY_MODEL_SQL = f"""WITH {DISTINCT_ANSWERS_CTE}
+SELECT model, count(*) AS calls, count(*) FILTER (WHERE answer IS NULL) AS failed,
+  count(*) FILTER (WHERE answer = '') AS empty, count(*) FILTER (WHERE finish_reason = 'length') AS truncated,
+  count(*) FILTER (WHERE len({BLOCKS}) >= 2) AS usable, count(DISTINCT fetch_id) AS documents,
+  CAST(coalesce(sum(completion_tokens), 0) AS BIGINT) AS tokens
+FROM a GROUP BY model"""
+
+RELATION_TYPE_FREQUENCY_SQL = f"""WITH {CURRENT_TRIPLES_CTE}
+SELECT relation, count(*) AS triples, count(DISTINCT (src, dst)) AS edges, count(DISTINCT fetch_id) AS documents
+FROM t GROUP BY relation"""
+
+CONCEPT_DOCUMENT_FREQUENCY_SQL = f"""WITH {CURRENT_TRIPLES_CTE},
+ends AS (SELECT fetch_id, src AS id, 1 AS s, 0 AS o FROM t UNION ALL SELECT fetch_id, dst, 0, 1 FROM t)
+SELECT id, count(DISTINCT fetch_id) AS documents, CAST(sum(s) AS BIGINT) AS as_subject, CAST(sum(o) AS BIGINT) AS as_object
+FROM ends GROUP BY id"""
+
+CONCEPT_COOCCURRENCE_SQL = f"""WITH {CURRENT_TRIPLES_CTE},
+inc AS (SELECT DISTINCT fetch_id, src AS id FROM t UNION SELECT DISTINCT fetch_id, dst FROM t)
+SELECT x.id AS a, y.id AS b, count(*) AS documents
+FROM inc x JOIN inc y ON x.fetch_id = y.fetch_id AND x.id < y.id
+GROUP BY x.id, y.id HAVING count(*) >= 2"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as G
 from lexigraph.operators.triples import answers_to_triples as triples_from_answers
+from lexigraph.plans.answers import CURRENT_TRIPLES_CTE
 from lexigraph.sources.tables import read_table
 
 
@@ -198,3 +199,58 @@ def load_knowledge_graph_entities(spark: SparkSession, base_dir: str, store_path
     before = entities.select("name", F.lit(False).alias("is_new"))
     out = store.vertices().join(before, "name", "left")
     return out.select("name", F.coalesce("is_new", F.lit(True)).alias("is_new"), "loaded_at")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+MERGED_GRAPH_CTE = f"""{CURRENT_TRIPLES_CTE},
+edges AS (SELECT DISTINCT src, relation, dst FROM (
+  SELECT src, relation, dst FROM kg_relations UNION ALL SELECT src, relation, dst FROM t)),
+vertices AS (SELECT name AS id FROM kg_entities UNION SELECT src FROM edges UNION SELECT dst FROM edges)"""
+
+GRAPH_VERTICES_SQL = f"""WITH {CURRENT_TRIPLES_CTE}
+SELECT id, count(*) AS mentions FROM (SELECT src AS id FROM t UNION ALL SELECT dst FROM t) GROUP BY id"""
+
+GRAPH_EDGES_SQL = f"""WITH {CURRENT_TRIPLES_CTE}
+SELECT src, relation, dst, count(*) AS mentions, count(DISTINCT fetch_id) AS documents FROM t GROUP BY src, relation, dst"""
+
+TOP_CONNECTED_CONCEPTS_SQL = f"""WITH {CURRENT_TRIPLES_CTE},
+e AS (SELECT DISTINCT src, relation, dst FROM t),
+d AS (SELECT id, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree FROM (
+  SELECT dst AS id, 1 AS i, 0 AS o FROM e UNION ALL SELECT src, 0, 1 FROM e) GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY in_degree + out_degree DESC, id) AS INTEGER) AS rank, id,
+  in_degree + out_degree AS degree, in_degree, out_degree
+FROM d ORDER BY in_degree + out_degree DESC, id LIMIT 20"""
+
+ENTITY_DEGREE_SQL = f"""WITH {MERGED_GRAPH_CTE}
+SELECT v.id, (SELECT count(*) FROM edges WHERE dst = v.id) AS in_degree,
+  (SELECT count(*) FROM edges WHERE src = v.id) AS out_degree
+FROM vertices v"""
+
+EDGE_MATCH_SQL = f"""WITH {MERGED_GRAPH_CTE}
+SELECT src, relation, dst FROM edges WHERE src = 'benchmark_rate'"""
+
+RELATION_PATHS_SQL = f"""WITH {MERGED_GRAPH_CTE}
+SELECT e1.src AS a, e1.dst AS b, e2.dst AS c
+FROM edges e1 JOIN edges e2 ON e1.dst = e2.src
+WHERE e1.relation = 'affects' AND e2.relation = 'affects' AND NOT (e1.src = e2.src AND e1.dst = e2.dst)"""
+
+RECIPROCAL_RELATIONS_SQL = f"""WITH {MERGED_GRAPH_CTE},
+p AS (SELECT src, dst, count(*) AS n FROM edges WHERE src <> dst GROUP BY src, dst)
+SELECT x.src AS a, x.dst AS b, x.n AS n_ab, y.n AS n_ba
+FROM p x JOIN p y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst"""
+
+ENTITY_NEIGHBORHOOD_SQL = f"""WITH RECURSIVE {MERGED_GRAPH_CTE},
+seeds AS (SELECT unnest(['benchmark_rate', 'rendement_réel']) AS seed),
+reach(seed, id, hops) AS (
+  SELECT seed, seed, 0 FROM seeds
+  UNION
+  SELECT r.seed, e.dst, r.hops + 1 FROM reach r JOIN edges e ON e.src = r.id WHERE r.hops < 3)
+SELECT seed, id, CAST(min(hops) AS INTEGER) AS hops FROM reach GROUP BY seed, id"""
+
+ENTITY_CASE_VARIANTS_SQL = f"""WITH {MERGED_GRAPH_CTE},
+k AS (SELECT id AS name, trim(regexp_replace(lower(id), '[\\x{{9}}\\x{{A}}\\x{{B}}\\x{{C}}\\x{{D}}\\x{{1C}}-\\x{{20}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}_\\-]+', '_', 'g'), '_') AS variant_key FROM vertices),
+shared AS (SELECT variant_key FROM k GROUP BY variant_key HAVING count(*) > 1)
+SELECT k.variant_key, k.name, (SELECT count(*) FROM edges WHERE src = k.name OR dst = k.name) AS edges
+FROM k JOIN shared USING (variant_key)"""

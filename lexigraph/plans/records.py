@@ -127,3 +127,82 @@ def wiki_content_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_content_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.content_length_quantiles(records(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+ROUTED_LINES_CTE = """routed AS (
+  SELECT line_no, source, url,
+    url_decode(replace(regexp_replace(
+      trim(CASE WHEN source = 'investopedia' THEN replace(string_split(url, '/')[-1], '.asp', '')
+                ELSE string_split(url, '/')[-1] END,
+           chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || ' ' ||
+           chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) ||
+           chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) ||
+           chr(8239) || chr(8287) || chr(12288)),
+      '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]$|$)', '%25\\1', 'g'), '+', '%2B')) AS entity,
+    trim(replace(url, '&apos;', '%27'),
+         chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || ' ' ||
+         chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) ||
+         chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) ||
+         chr(8239) || chr(8287) || chr(12288)) AS fetch_url
+  FROM url_manifest WHERE source IN ('wiki', 'investopedia') AND url IS NOT NULL)"""
+
+MANIFEST_READ_SQL = "SELECT line_no, source, url FROM url_manifest"
+
+MANIFEST_VALIDATE_SQL = """WITH c AS (
+  SELECT line_no, source, url,
+    CASE WHEN source IS NULL THEN 'null_source' WHEN url IS NULL THEN 'null_url'
+         WHEN source NOT IN ('wiki', 'investopedia') THEN 'unknown_source' END AS reason
+  FROM url_manifest)
+SELECT line_no, CASE WHEN reason IS NULL THEN source ELSE 'rejected' END AS status, reason,
+  CASE WHEN reason IS NULL THEN (SELECT min(d.line_no) FROM c d WHERE d.reason IS NULL AND d.source = c.source
+                                 AND d.url = c.url AND d.line_no < c.line_no) END AS duplicate_of
+FROM c"""
+
+SEED_ENTITIES_SQL = f"""WITH {ROUTED_LINES_CTE}
+SELECT line_no, source, url, entity, fetch_url FROM routed"""
+
+MANIFEST_PREVIEW_SQL = f"""WITH {ROUTED_LINES_CTE}
+SELECT source, line_no, url, entity, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY line_no) AS rank FROM routed) WHERE rank <= 5"""
+
+DISTINCT_FETCHES_CTE = """f AS (SELECT DISTINCT * FROM fetched_pages)"""
+
+CRAWL_REPLAY_SQL = f"""WITH {ROUTED_LINES_CTE}, {DISTINCT_FETCHES_CTE},
+ranked AS (SELECT r.line_no, f.*, (f.status = 200 AND f.html IS NOT NULL) AS ok,
+  row_number() OVER (PARTITION BY r.line_no ORDER BY coalesce(f.status = 200 AND f.html IS NOT NULL, false) DESC,
+                     f.fetched_at DESC, f.fetch_id DESC) AS rk
+  FROM routed r JOIN f ON f.url = r.fetch_url)
+SELECT r.line_no, r.source, r.entity, r.fetch_url, k.fetch_id, k.fetched_at, k.status, k.html, k.error,
+  coalesce(k.ok, false) AS usable
+FROM routed r LEFT JOIN (SELECT * FROM ranked WHERE rk = 1) k USING (line_no)"""
+
+LATEST_PAGE_PER_URL_SQL = f"""WITH {DISTINCT_FETCHES_CTE},
+u AS (SELECT url, count(*) AS attempts, count(*) FILTER (WHERE NOT coalesce(status = 200 AND html IS NOT NULL, false)) AS failures
+      FROM f GROUP BY url),
+ok AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk
+       FROM f WHERE status = 200 AND html IS NOT NULL)
+SELECT ok.url, fetch_id, fetched_at, html, attempts, failures FROM ok JOIN u USING (url) WHERE rk = 1"""
+
+RESUME_PENDING_FETCHES_SQL = f"""WITH {ROUTED_LINES_CTE}, {DISTINCT_FETCHES_CTE},
+last AS (SELECT url, status, error FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk FROM f) WHERE rk = 1),
+cnt AS (SELECT url, count(*) AS attempts, bool_or(coalesce(status = 200 AND html IS NOT NULL, false)) AS has_ok
+        FROM f GROUP BY url)
+SELECT r.line_no, r.source, r.url, r.fetch_url, coalesce(c.attempts, 0) AS attempts,
+  l.status AS last_status, l.error AS last_error
+FROM routed r LEFT JOIN cnt c ON c.url = r.fetch_url LEFT JOIN last l ON l.url = r.fetch_url
+WHERE NOT coalesce(c.has_ok, false)"""
+
+FETCH_HEALTH_BY_HOST_SQL = f"""WITH {DISTINCT_FETCHES_CTE},
+h AS (SELECT CASE WHEN strpos(url, '://') > 0 THEN lower(regexp_extract(url, '://([^/?#]*)', 1)) END AS host,
+        status, html, elapsed_ms FROM f)
+SELECT host, count(*) AS attempts, count(*) FILTER (WHERE status = 200 AND html IS NOT NULL) AS usable,
+  count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS redirects,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+  count(*) FILTER (WHERE status IS NULL) AS no_response,
+  CAST(quantile_disc(elapsed_ms, 0.5) AS INTEGER) AS median_elapsed_ms
+FROM h GROUP BY host"""
