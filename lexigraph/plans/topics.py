@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators import topics as K
 from lexigraph.operators import triples as T
 from lexigraph.operators.answers import current_answers
+from lexigraph.plans.answers import CURRENT_TRIPLES_CTE
 from lexigraph.session import cut_lineage, work_path
 from lexigraph.sinks import files
 from lexigraph.sources.tables import read_table
@@ -158,3 +159,57 @@ def assign_new_triples_to_topics(spark: SparkSession, base_dir: str, k: int = 10
     new_weights = K.tfidf_from_counts(K.term_counts(new, KEYS), KEYS, idf)
     assigned = K.assign_nearest(new_weights, new, KEYS, fit["centroids"])
     return assigned.select(*KEYS, "relations", "cluster_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+TEXTS_CTE = f"""{CURRENT_TRIPLES_CTE},
+texts AS (SELECT fetch_id, line_no, replace(concat_ws(' ', src, relation, dst), 'of', '') AS relations FROM t),
+tokens AS (SELECT fetch_id, line_no, unnest(regexp_extract_all(lower(relations), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+           FROM texts),
+tc AS (SELECT fetch_id, line_no, term, CAST(count(*) AS INTEGER) AS tf FROM tokens GROUP BY fetch_id, line_no, term),
+df AS (SELECT term, count(*) AS df FROM tc GROUP BY term),
+raw AS (SELECT tc.fetch_id, tc.line_no, tc.term,
+          tc.tf * (ln((1 + (SELECT count(*) FROM texts)) / (1 + df.df)) + 1) AS raw FROM tc JOIN df USING (term)),
+w AS (SELECT fetch_id, line_no, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY fetch_id, line_no)) AS weight
+      FROM raw)"""
+
+TERM_COUNTS_SQL = f"""WITH {TEXTS_CTE}
+SELECT fetch_id, line_no, term, tf FROM tc"""
+
+TERM_VOCABULARY_SQL = f"""WITH {TEXTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id, term FROM (SELECT DISTINCT term FROM tc)"""
+
+TFIDF_WEIGHTS_SQL = f"""WITH {TEXTS_CTE}
+SELECT fetch_id, line_no, term, weight FROM w"""
+
+FIXED_CENTROIDS_CTE = f"""{TEXTS_CTE},
+g AS (SELECT fetch_id, line_no, relations, CAST(fetch_id % 10 AS INTEGER) AS cluster_id FROM texts),
+gn AS (SELECT cluster_id, count(*) AS n FROM g GROUP BY cluster_id),
+cen AS (SELECT g.cluster_id, w.term, sum(w.weight) / any_value(gn.n) AS weight
+        FROM w JOIN g USING (fetch_id, line_no) JOIN gn USING (cluster_id) GROUP BY g.cluster_id, w.term),
+cn AS (SELECT cluster_id, sum(weight * weight) AS c2 FROM cen GROUP BY cluster_id),
+x2 AS (SELECT fetch_id, line_no, sum(weight * weight) AS x2 FROM w GROUP BY fetch_id, line_no),
+dots AS (SELECT w.fetch_id, w.line_no, cen.cluster_id, sum(w.weight * cen.weight) AS dot
+         FROM w JOIN cen USING (term) GROUP BY w.fetch_id, w.line_no, cen.cluster_id),
+dist AS (SELECT g.fetch_id, g.line_no, g.relations, cn.cluster_id,
+           round(coalesce(x2.x2, 0) - 2 * coalesce(dots.dot, 0) + cn.c2, 9) AS d
+         FROM g CROSS JOIN cn
+         LEFT JOIN x2 ON x2.fetch_id = g.fetch_id AND x2.line_no = g.line_no
+         LEFT JOIN dots ON dots.fetch_id = g.fetch_id AND dots.line_no = g.line_no AND dots.cluster_id = cn.cluster_id),
+assigned AS (SELECT fetch_id, line_no, relations, cluster_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY fetch_id, line_no ORDER BY d, cluster_id) AS rk FROM dist) WHERE rk = 1)"""
+
+CLUSTER_ASSIGN_FIXED_SQL = f"""WITH {FIXED_CENTROIDS_CTE}
+SELECT fetch_id, line_no, relations, cluster_id FROM assigned"""
+
+CLUSTER_TOP_TERMS_SQL = f"""WITH {FIXED_CENTROIDS_CTE}
+SELECT cluster_id, CAST(rk AS INTEGER) AS rank, term, weight FROM (
+  SELECT cluster_id, term, round(weight, 9) AS weight,
+    row_number() OVER (PARTITION BY cluster_id ORDER BY round(weight, 9) DESC, term DESC) AS rk FROM cen)
+WHERE rk = 1"""
+
+CLUSTER_REPORT_SQL = f"""WITH {FIXED_CENTROIDS_CTE}
+SELECT row_number() OVER (ORDER BY cluster_id, relations, fetch_id, line_no) AS position, cluster_id, relations
+FROM assigned"""

@@ -10,6 +10,7 @@ from conftest import assert_same_rows, duck_over
 from lexigraph.plans import answers as AJ
 from lexigraph.plans import graph as GJ
 from lexigraph.plans import records as RJ
+from lexigraph.plans import topics as TJ
 
 CASES = [
     (AJ.answer_triage, AJ.ANSWER_TRIAGE_SQL),
@@ -45,6 +46,13 @@ CASES = [
     (RJ.latest_page_per_url, RJ.LATEST_PAGE_PER_URL_SQL),
     (RJ.resume_pending_fetches, RJ.RESUME_PENDING_FETCHES_SQL),
     (RJ.fetch_health_by_host, RJ.FETCH_HEALTH_BY_HOST_SQL),
+    (TJ.term_counts, TJ.TERM_COUNTS_SQL),
+    (TJ.term_vocabulary, TJ.TERM_VOCABULARY_SQL),
+    (TJ.tfidf_weights, TJ.TFIDF_WEIGHTS_SQL),
+    (TJ.cluster_assign_fixed, TJ.CLUSTER_ASSIGN_FIXED_SQL),
+    (TJ.cluster_top_terms, TJ.CLUSTER_TOP_TERMS_SQL),
+    (TJ.cluster_report, TJ.CLUSTER_REPORT_SQL),
+    (TJ.cluster_csv_sinks, TJ.CLUSTER_REPORT_SQL),
 ]
 
 
