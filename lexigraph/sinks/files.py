@@ -71,9 +71,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On read, a null is an unquoted empty field and '' a quoted one; Spark
+# merges the two unless the null marker differs from the empty string.
+CSV_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv_in_order(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headed CSV output back with ``position``: its line order from 1."""
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    df = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", CSV_READ_NULL_MARKER)
+        .csv(path)
+    )
     tagged = df.select(
         "*",
         F.input_file_name().alias("_file"),

@@ -33,12 +33,13 @@ def stream_table(spark: SparkSession, folder: str, name: str | None = None, sche
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files as a stream, files in arrival order.
 
-    With ``name`` only ``<name>.parquet`` files of the folder are read, so a
-    folder holding several tables can feed one stream per table.
+    With ``name`` only files named ``<name>*.parquet`` are read (for instance
+    ``model_answers.parquet`` or ``model_answers-0001.parquet``), so a folder
+    holding several tables can feed one stream per table.
     """
     reader = spark.readStream.schema(schema or SCHEMAS[name])
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
