@@ -90,7 +90,7 @@ def current_answers(model_answers: DataFrame) -> DataFrame:
     by_doc = model_answers.repartition("fetch_id").dropDuplicates(["fetch_id", "answer_id"])
     pick = F.when(
         F.col("answer").isNotNull(),
-        F.struct("answered_at", "answer_id", "model", "answer", "temperature"),
+        F.struct("answered_at", "answer_id", "model", "answer"),
     )
     agg = by_doc.groupBy("fetch_id").agg(F.max(pick).alias("cur"), F.count(F.lit(1)).alias("calls"))
     return agg.filter(F.col("cur").isNotNull()).select(

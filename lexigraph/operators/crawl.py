@@ -24,13 +24,31 @@ def distinct_fetches(fetched_pages: DataFrame) -> DataFrame:
     return fetched_pages.dropDuplicates(["fetch_id"])
 
 
+def fetch_log(fetched_pages: DataFrame) -> DataFrame:
+    """The crawl log without bodies, one row per fetch, with ``usable``.
+
+    Bodies are dropped before the de-duplicating shuffle, so only a few
+    bytes per fetch cross the network.
+    """
+    narrow = fetched_pages.select(
+        "fetch_id", "url", "fetched_at", "status", "error", "elapsed_ms",
+        F.coalesce(usable_expr(), F.lit(False)).alias("usable"),
+    )
+    return narrow.dropDuplicates(["fetch_id"])
+
+
+def bodies(fetched_pages: DataFrame, fetch_ids: DataFrame) -> DataFrame:
+    """``(fetch_id, html)`` for the given fetch ids only, one row each."""
+    wanted = fetch_ids.select("fetch_id").distinct()
+    return fetched_pages.select("fetch_id", "html").join(wanted, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+
+
 def url_summary(fetched_pages: DataFrame) -> DataFrame:
     """Per URL: the chosen fetch (latest usable, else latest of any kind; ties
     to the greater fetch id), the latest attempt, and attempt counts."""
-    fetches = distinct_fetches(fetched_pages).withColumn("usable", F.coalesce(usable_expr(), F.lit(False)))
-    chosen = F.max(F.struct("usable", "fetched_at", "fetch_id", "status", "html", "error"))
+    chosen = F.max(F.struct("usable", "fetched_at", "fetch_id", "status", "error"))
     latest = F.max(F.struct("fetched_at", "fetch_id", "status", "error"))
-    return fetches.groupBy("url").agg(
+    return fetch_log(fetched_pages).groupBy("url").agg(
         chosen.alias("chosen"),
         latest.alias("latest"),
         F.count(F.lit(1)).alias("attempts"),
@@ -40,22 +58,25 @@ def url_summary(fetched_pages: DataFrame) -> DataFrame:
 
 def latest_page_per_url(fetched_pages: DataFrame) -> DataFrame:
     """One current snapshot per URL with a usable fetch, with attempt counts."""
-    s = url_summary(fetched_pages).filter(F.col("chosen.usable"))
-    return s.select(
+    s = url_summary(fetched_pages).filter(F.col("chosen.usable")).select(
         "url",
         F.col("chosen.fetch_id").alias("fetch_id"),
         F.col("chosen.fetched_at").alias("fetched_at"),
-        F.col("chosen.html").alias("html"),
         F.col("attempts").cast("bigint").alias("attempts"),
         F.col("failures").cast("bigint").alias("failures"),
     )
+    out = s.join(bodies(fetched_pages, s), "fetch_id", "left")
+    return out.select("url", "fetch_id", "fetched_at", "html", "attempts", "failures")
 
 
-def crawl_replay(seeds: DataFrame, fetched_pages: DataFrame) -> DataFrame:
-    """Pair every routed line with its stored fetch (null when never fetched)."""
+def crawl_replay(seeds: DataFrame, fetched_pages: DataFrame, with_html: bool = True) -> DataFrame:
+    """Pair every routed line with its stored fetch (null when never fetched).
+
+    The choice is made on the body-less log; bodies are joined afterwards for
+    the chosen fetches only.
+    """
     s = url_summary(fetched_pages).select(F.col("url").alias("fetch_url"), "chosen")
-    joined = seeds.join(s, "fetch_url", "left")
-    return joined.select(
+    joined = seeds.join(s, "fetch_url", "left").select(
         "line_no",
         "source",
         "entity",
@@ -63,11 +84,16 @@ def crawl_replay(seeds: DataFrame, fetched_pages: DataFrame) -> DataFrame:
         F.col("chosen.fetch_id").alias("fetch_id"),
         F.col("chosen.fetched_at").alias("fetched_at"),
         F.col("chosen.status").alias("status"),
-        F.col("chosen.html").alias("html"),
         F.col("chosen.error").alias("error"),
         F.coalesce(F.col("chosen.usable"), F.lit(False)).alias("usable"),
         "url",
     )
+    if not with_html:
+        return joined
+    withbody = joined.join(bodies(fetched_pages, joined.filter(F.col("fetch_id").isNotNull())), "fetch_id", "left")
+    return withbody.select(
+        "line_no", "source", "entity", "fetch_url", "fetch_id", "fetched_at", "status", "html", "error", "usable", "url"
+    )
 
 
 def resume_pending_fetches(seeds: DataFrame, fetched_pages: DataFrame) -> DataFrame:
@@ -89,13 +115,11 @@ def resume_pending_fetches(seeds: DataFrame, fetched_pages: DataFrame) -> DataFr
 
 def fetch_health_by_host(fetched_pages: DataFrame) -> DataFrame:
     """Crawl outcomes and lower-median latency per host."""
-    df = distinct_fetches(fetched_pages).select(
-        url_host("url").alias("host"), "status", "html", "elapsed_ms"
-    )
+    df = fetch_log(fetched_pages).select(url_host("url").alias("host"), "status", "usable", "elapsed_ms")
     st = F.col("status")
     return df.groupBy("host").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(usable_expr()).alias("usable"),
+        F.count_if(F.col("usable")).alias("usable"),
         F.count_if(st.between(300, 399)).alias("redirects"),
         F.count_if(st.between(400, 499)).alias("client_errors"),
         F.count_if(st.between(500, 599)).alias("server_errors"),

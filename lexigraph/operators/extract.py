@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions import html as html_rules
-from lexigraph.operators.crawl import crawl_replay
+from lexigraph.operators.crawl import bodies, crawl_replay
 from lexigraph.operators.manifest import WIKI, seed_entities
 from lexigraph.session import python_stage_partitions, ship_by_value
 
@@ -93,16 +93,23 @@ RECORD_COLUMNS = [
 ]
 
 
-def records_from_replay(replay: DataFrame) -> DataFrame:
+def records_from_replay(replay: DataFrame, fetched_pages: DataFrame | None = None) -> DataFrame:
     """One record per replayed line with a usable fetch, by its site's rules.
 
     Wiki records hold the paragraph content and related entities; reference
     site records hold the title and article text with the rule that produced
-    it.  Each page is parsed once however many lines share it.
+    it.  Each page is parsed once however many lines share it.  Without an
+    ``html`` column in ``replay``, bodies of the usable fetches are read from
+    ``fetched_pages``.
     """
     usable = replay.filter(F.col("usable"))
-    feats = page_features(usable.select("fetch_id", "html"))
-    joined = usable.drop("html").join(feats, "fetch_id")
+    if "html" in replay.columns:
+        pages = usable.select("fetch_id", "html")
+        usable = usable.drop("html")
+    else:
+        pages = bodies(fetched_pages, usable) if fetched_pages is not None else None
+    feats = page_features(pages)
+    joined = usable.join(feats, "fetch_id")
     wiki = F.col("source") == WIKI
     choice = article_choice_expr()
     return joined.select(
@@ -121,12 +128,13 @@ def records_from_replay(replay: DataFrame) -> DataFrame:
 def crawl_to_records(manifest: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Route manifest lines, replay the stored crawl and extract one record
     per line with a usable fetch."""
-    return records_from_replay(crawl_replay(seed_entities(manifest), fetched_pages))
+    replay = crawl_replay(seed_entities(manifest), fetched_pages, with_html=False)
+    return records_from_replay(replay, fetched_pages)
 
 
 def unusable_lines(manifest: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Routed lines set aside because their replayed fetch is not usable."""
-    replay = crawl_replay(seed_entities(manifest), fetched_pages)
+    replay = crawl_replay(seed_entities(manifest), fetched_pages, with_html=False)
     return replay.filter(~F.col("usable")).select("line_no", "source", "entity", "fetch_url", "fetch_id", "status", "error")
 
 

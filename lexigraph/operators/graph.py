@@ -271,12 +271,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return out.join(sizes, "component").select("id", "component", F.col("size").cast("bigint").alias("size"))
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
     """PageRank over the distinct (src, dst) links with ``src != dst``.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / out(u) over links u -> v +
     dangling mass / N).  Power iteration until the L1 change is below ``tol``.
+    Each iteration is one join and one aggregate; its ranks are cached, a
+    reliable checkpoint is cut every ``checkpoint_every`` iterations, and the
+    one action per iteration returns both the change and the next dangling mass.
     """
+    from pyspark import StorageLevel
+
     links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     links = cut_lineage(links.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
@@ -287,21 +293,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     n = verts.count()
     if n == 0:
         return verts.select("id", F.lit(0.0).alias("rank"))
-    ranks = cut_lineage(verts.select("id", "has_out", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iter):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    ranks = verts.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = verts.filter(~F.col("has_out")).count() / n
+    previous = None
+    for i in range(1, max_iter + 1):
         contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("c")
         )
+        base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
             "id",
             "has_out",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-            F.col("rank").alias("old"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.abs(F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) - F.col("rank")).alias("change"),
         )
-        new = cut_lineage(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta is None or delta < tol:
+        if i % checkpoint_every == 0:
+            new = cut_lineage(new)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = new.agg(
+            F.sum("change").alias("delta"), F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")
+        ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        ranks = new.drop("change")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select("id", "rank")

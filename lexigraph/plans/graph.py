@@ -22,7 +22,11 @@ def merged_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merged_graph(spark: SparkSession, base_dir: str):
-    edges = merged_edges(spark, base_dir)
+    """Vertices and edges of the merged graph; the edges are materialised once
+    because every query over both tables reads them twice."""
+    from lexigraph.session import cut_lineage
+
+    edges = cut_lineage(merged_edges(spark, base_dir))
     vertices = G.graph_vertices(read_table(spark, base_dir, "kg_entities"), edges)
     return vertices, edges
 

@@ -90,8 +90,8 @@ def run_crawl_to_records(manifest: DataFrame, fetched_pages: DataFrame, out_dir:
     parsed once for all outputs.
     """
     spark = manifest.sparkSession
-    replay = C.crawl_replay(M.seed_entities(manifest), fetched_pages)
-    recs = cut_lineage(X.records_from_replay(replay).select(*X.RECORD_COLUMNS))
+    replay = C.crawl_replay(M.seed_entities(manifest), fetched_pages, with_html=False)
+    recs = cut_lineage(X.records_from_replay(replay, fetched_pages).select(*X.RECORD_COLUMNS))
     files.write_records_jsonl(recs, f"{out_dir}/records")
     replay.filter(~F.col("usable")).select(
         "line_no", "source", "entity", "fetch_url", "fetch_id", "status", "error"

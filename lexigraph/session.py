@@ -40,9 +40,20 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and cut its plan."""
+    """Materialise ``df`` reliably (survives executor loss) and cut its plan.
+
+    The rows are computed once into the cache (spilling to disk as needed)
+    and the reliable checkpoint is written from there; the result keeps the
+    plan's partitioning, so a later join or aggregate on the same keys does
+    not shuffle again.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def python_stage_partitions(spark: SparkSession) -> int:
