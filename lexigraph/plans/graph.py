@@ -258,3 +258,28 @@ k AS (SELECT id AS name, trim(regexp_replace(lower(id), '[\\x{{9}}\\x{{A}}\\x{{B
 shared AS (SELECT variant_key FROM k GROUP BY variant_key HAVING count(*) > 1)
 SELECT k.variant_key, k.name, (SELECT count(*) FROM edges WHERE src = k.name OR dst = k.name) AS edges
 FROM k JOIN shared USING (variant_key)"""
+
+# Breadth-first over 'is_a' links: a pair enters once, at its first (least)
+# distance; the keyed recursive table remembers every pair already reached.
+CONCEPT_ANCESTORS_SQL = f"""WITH RECURSIVE {MERGED_GRAPH_CTE},
+links AS (SELECT DISTINCT src, dst FROM edges WHERE relation = 'is_a'),
+anc(id, ancestor, distance) USING KEY (id, ancestor) AS (
+  SELECT src, dst, 1 FROM links
+  UNION
+  SELECT a.id, l.dst, min(a.distance + 1)
+  FROM anc a JOIN links l ON a.ancestor = l.src
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.anc r WHERE r.id = a.id AND r.ancestor = l.dst)
+  GROUP BY a.id, l.dst)
+SELECT id, ancestor, CAST(distance AS INTEGER) AS distance FROM anc"""
+
+# Minimum-label propagation over undirected links: each round passes the
+# labels that changed to their neighbours and keeps only improvements.
+GRAPH_CONNECTED_COMPONENTS_SQL = f"""WITH RECURSIVE {MERGED_GRAPH_CTE},
+und AS (SELECT src AS u, dst AS v FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+lab(id, component) USING KEY (id) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT n.v, min(l.component)
+  FROM lab l JOIN und n ON n.u = l.id JOIN recurring.lab c ON c.id = n.v
+  GROUP BY n.v HAVING min(l.component) < min(c.component))
+SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM lab"""

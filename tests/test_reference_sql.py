@@ -38,6 +38,8 @@ CASES = [
     (GJ.reciprocal_relations, GJ.RECIPROCAL_RELATIONS_SQL),
     (GJ.entity_neighborhood, GJ.ENTITY_NEIGHBORHOOD_SQL),
     (GJ.entity_case_variants, GJ.ENTITY_CASE_VARIANTS_SQL),
+    (GJ.concept_ancestors, GJ.CONCEPT_ANCESTORS_SQL),
+    (GJ.graph_connected_components, GJ.GRAPH_CONNECTED_COMPONENTS_SQL),
     (RJ.manifest_read, RJ.MANIFEST_READ_SQL),
     (RJ.manifest_validate, RJ.MANIFEST_VALIDATE_SQL),
     (RJ.seed_entities, RJ.SEED_ENTITIES_SQL),
