@@ -196,12 +196,19 @@ def entity_neighborhood(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, d
 
 def concept_ancestors(edges: DataFrame, relation: str = "is_a") -> DataFrame:
     """Every (id, ancestor) joined by a chain of ``relation`` edges, with the
-    least chain length; a vertex on a cycle is its own ancestor."""
-    links = edges.filter(F.col("relation") == F.lit(relation)).select("src", "dst").distinct()
-    links = cut_lineage(links)
-    known = links.select(F.col("src").alias("id"), F.col("dst").alias("ancestor"), F.lit(1).alias("distance"))
-    known = cut_lineage(known)
-    frontier = known.select("id", "ancestor")
+    least chain length; a vertex on a cycle is its own ancestor.
+
+    Breadth-first from every vertex at once: round k joins the pairs first
+    reached in round k - 1 with the links and keeps the pairs not reached
+    before.  Each round's new pairs are checkpointed once and kept as their
+    own piece; the visited set is the union of the pieces, read with a fixed
+    number of tasks, so no round rewrites what earlier rounds found.
+    """
+    spark = edges.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = cut_lineage(edges.filter(F.col("relation") == F.lit(relation)).select("src", "dst").distinct())
+    frontier = cut_lineage(links.select(F.col("src").alias("id"), F.col("dst").alias("ancestor")))
+    pieces = [frontier.withColumn("distance", F.lit(1))]
     distance = 1
     while True:
         distance += 1
@@ -210,14 +217,23 @@ def concept_ancestors(edges: DataFrame, relation: str = "is_a") -> DataFrame:
             .select("id", F.col("dst").alias("ancestor"))
             .distinct()
         )
-        new = cut_lineage(step.join(known.select("id", "ancestor"), ["id", "ancestor"], "left_anti"))
+        seen = _union_all([p.select("id", "ancestor") for p in pieces]).coalesce(tasks)
+        new = cut_lineage(step.join(seen, ["id", "ancestor"], "left_anti"))
         if new.isEmpty():
             break
-        known = cut_lineage(known.unionByName(new.withColumn("distance", F.lit(distance))))
+        pieces.append(new.withColumn("distance", F.lit(distance)))
         frontier = new
+    known = _union_all(pieces).coalesce(tasks)
     return known.select("id", "ancestor", F.col("distance").cast("int").alias("distance"))
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Weakly connected components, labelled by their smallest vertex name.
 
@@ -272,7 +288,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             max_iter: int = 200, checkpoint_every: int = 5, split_edges: int = 1_000_000) -> DataFrame:
     """PageRank over the distinct (src, dst) links with ``src != dst``.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / out(u) over links u -> v +
@@ -280,45 +296,74 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     Each iteration is one join and one aggregate; its ranks are cached, a
     reliable checkpoint is cut every ``checkpoint_every`` iterations, and the
     one action per iteration returns both the change and the next dangling mass.
+
+    The weighted links are partitioned once and never shuffled again: per
+    iteration only the ranks (one row per vertex) and the map-side-combined
+    contributions move.  A source with more than ``split_edges`` links would
+    make one task carry all of them on every iteration, so when such hubs
+    exist the links are keyed by (src, salt) instead, each hub spread over
+    ``ceil(out / split_edges)`` salts, and each iteration copies a vertex's
+    rank to its salts (at most N + links / split_edges rows).
     """
     from pyspark import StorageLevel
 
     links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    links = cut_lineage(links.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    verts = cut_lineage(
-        vertices.select("id").join(outdeg.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
-        .select("id", F.col("has_out").isNotNull().alias("has_out"))
+    deg = cut_lineage(
+        vertices.select("id").distinct().join(outdeg.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", F.coalesce("out", F.lit(0)).alias("out")),
+        by=["id"],
     )
-    n = verts.count()
+    stats = deg.agg(
+        F.count(F.lit(1)).alias("n"), F.max("out").alias("widest"), F.sum(F.when(F.col("out") == 0, 1)).alias("sinks")
+    ).first()
+    n = stats["n"]
     if n == 0:
-        return verts.select("id", F.lit(0.0).alias("rank"))
-    ranks = verts.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
-    dangling = verts.filter(~F.col("has_out")).count() / n
+        return deg.select("id", F.lit(0.0).alias("rank"))
+    salted = stats["widest"] > split_edges
+
+    def salts(out):
+        return F.greatest(F.lit(1), F.ceil(out / F.lit(split_edges))).cast("int")
+
+    weighted = links.join(outdeg, "src").select(
+        "src",
+        F.pmod(F.xxhash64("dst"), salts(F.col("out"))).cast("int").alias("salt"),
+        "dst",
+        (F.lit(1.0) / F.col("out")).alias("w"),
+    )
+    routes = cut_lineage(weighted, by=["src", "salt"]) if salted else cut_lineage(weighted.drop("salt"), by=["src"])
+
+    ranks = deg.select(
+        "id", (F.col("out") > 0).alias("has_out"), salts(F.col("out")).alias("salts"), F.lit(1.0 / n).alias("rank")
+    )
+    dangling = (stats["sinks"] or 0) / n
     previous = None
     for i in range(1, max_iter + 1):
-        contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
-        )
+        if salted:
+            copies = ranks.select(
+                F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "rank"
+            )
+            flows = routes.join(copies, ["src", "salt"])
+        else:
+            flows = routes.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        contrib = flows.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.abs(F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) - F.col("rank")).alias("change"),
+        value = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        new = ranks.join(contrib, "id", "left").select(
+            "id", "has_out", "salts", value.alias("rank"), F.abs(value - F.col("rank")).alias("change")
         )
         if i % checkpoint_every == 0:
             new = cut_lineage(new)
         else:
             new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = new.agg(
+        check = new.agg(
             F.sum("change").alias("delta"), F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")
         ).first()
         if previous is not None:
             previous.unpersist()
         previous = new
         ranks = new.drop("change")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tol:
+        dangling = check["dangling"] or 0.0
+        if check["delta"] is None or check["delta"] < tol:
             break
     return ranks.select("id", "rank")

@@ -39,19 +39,39 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lexigraph/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and cut its plan.
 
     The rows are computed once into the cache (spilling to disk as needed)
-    and the reliable checkpoint is written from there; the result keeps the
-    plan's partitioning, so a later join or aggregate on the same keys does
-    not shuffle again.
+    and the reliable checkpoint is written from there.
+
+    With ``by``, the result is also hash-partitioned on those columns into
+    ``spark.sql.shuffle.partitions`` parts and declares that partitioning, so
+    later joins and aggregates on the same keys read it without a shuffle.
+    ``df`` itself is computed under the session's settings (adaptive skew
+    handling included); only the final repartition runs with adaptive
+    execution off, because an adaptively coalesced output cannot declare a
+    fixed partitioning.
     """
     from pyspark import StorageLevel
 
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
+    if by is None:
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    cached.count()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keyed = cached.repartition(parts, *by).persist(StorageLevel.MEMORY_AND_DISK)
+        out = keyed.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    keyed.unpersist()
     cached.unpersist()
     return out
 

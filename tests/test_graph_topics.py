@@ -90,11 +90,13 @@ def test_components_match_union_find(spark, seed):
     assert got == _components(names, edges)
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("split_edges", [1_000_000, 1, 2])
+def test_pagerank_matches_power_iteration(spark, split_edges):
+    """Also with every source's links spread over salts (split_edges 1 or 2)."""
     names, edges = _random_graph(40, 90, 3)
     v = spark.createDataFrame([(n,) for n in names], "id string")
     e = spark.createDataFrame(edges, "src string, relation string, dst string")
-    got = {r.id: r.rank for r in G.pagerank(v, e).collect()}
+    got = {r.id: r.rank for r in G.pagerank(v, e, split_edges=split_edges).collect()}
     links = {(s, d) for s, _, d in edges if s != d}
     out = collections.Counter(s for s, _ in links)
     n, d = len(names), 0.85
