@@ -124,6 +124,30 @@ def reciprocal_relations(edges: DataFrame) -> DataFrame:
     return ab.join(ba, ["a", "b"])
 
 
+# Relation types with opposite effects, as (relation_a, relation_b): one
+# ordered pair of entities stated with both contradicts itself.
+OPPOSITE_RELATIONS = [("increases", "reduces")]
+
+
+def relation_conflicts(edges: DataFrame, opposites=OPPOSITE_RELATIONS) -> DataFrame:
+    """Ordered entity pairs (src, dst) stated with both relations of an
+    opposite pair: candidates for review before the graph is trusted.
+
+    Only edges carrying a listed relation take part, so one (src, dst) key
+    holds at most one row per listed relation on each side of the join; the
+    list itself is a parameter of a few rows and is broadcast.
+    """
+    pairs = edges.sparkSession.createDataFrame(list(opposites), "relation_a string, relation_b string")
+    a = edges.select("src", "dst", F.col("relation").alias("relation_a")).join(
+        F.broadcast(pairs.select("relation_a").distinct()), "relation_a", "left_semi"
+    )
+    b = edges.select("src", "dst", F.col("relation").alias("relation_b")).join(
+        F.broadcast(pairs.select("relation_b").distinct()), "relation_b", "left_semi"
+    )
+    both = a.join(b, ["src", "dst"]).join(F.broadcast(pairs), ["relation_a", "relation_b"], "left_semi")
+    return both.select("src", "dst", "relation_a", "relation_b")
+
+
 def entity_case_variants(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Vertices whose variant key (lowercased; runs of white space, '_' and
     '-' made one '_'; outer '_' removed) is shared with another vertex."""

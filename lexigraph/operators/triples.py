@@ -144,3 +144,43 @@ def extraction_yield_per_document(model_answers: DataFrame) -> DataFrame:
         "ok",
         *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ("lines", "empty_lines", "triples", "rejected")],
     )
+
+
+def entity_mentions_by_month(current: DataFrame) -> DataFrame:
+    """Per entity and calendar month of ``answered_at`` (session time zone),
+    the documents whose current answer names it as subject or object.
+
+    A document is counted once per entity however many of its triples name
+    it: the (document, entity) pairs are made distinct first, so a hub named
+    on a third of all lines still reaches the count as partial sums.
+    """
+    months = current.select("fetch_id", F.trunc("answered_at", "month").alias("month"))
+    named = triples_of(current).select("fetch_id", F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return named.join(months, "fetch_id").groupBy("id", "month").agg(F.count(F.lit(1)).alias("documents"))
+
+
+def summary_entity_coverage(current: DataFrame) -> DataFrame:
+    """Per current answer, how many of its triples' distinct entities its own
+    summary mentions: a check that the relations restate the summary.
+
+    An entity is mentioned when its name, lowercased and with '_' read as a
+    space, occurs in the lowercased summary.  ``coverage`` is ``covered /
+    entities``, null for an answer without triples.
+    """
+    from lexigraph.operators.answers import summary_expr
+
+    docs = current.select("fetch_id", "answer_id", F.lower(summary_expr("answer")).alias("summary"))
+    named = triples_of(current).select("fetch_id", F.explode(F.array("src", "dst")).alias("id")).distinct()
+    hits = named.join(docs.select("fetch_id", "summary"), "fetch_id").select(
+        "fetch_id", (F.instr("summary", F.lower(F.replace("id", F.lit("_"), F.lit(" ")))) > 0).alias("hit")
+    )
+    counts = hits.groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("entities"), F.count_if("hit").alias("covered")
+    )
+    out = docs.join(counts, "fetch_id", "left").select(
+        "fetch_id",
+        "answer_id",
+        F.coalesce("entities", F.lit(0)).cast("int").alias("entities"),
+        F.coalesce("covered", F.lit(0)).cast("int").alias("covered"),
+    )
+    return out.withColumn("coverage", F.try_divide(F.col("covered").cast("double"), F.col("entities")))

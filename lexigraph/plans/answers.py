@@ -74,6 +74,18 @@ def extraction_yield_per_document(spark: SparkSession, base_dir: str) -> DataFra
     return T.extraction_yield_per_document(_answers(spark, base_dir))
 
 
+def entity_mentions_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How attention to each concept moves: per entity and month of the
+    answer, the documents whose current answer names it."""
+    return T.entity_mentions_by_month(A.current_answers(_answers(spark, base_dir)))
+
+
+def summary_entity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current answer, the share of its triples' entities that its own
+    summary mentions: a check on extraction faithfulness."""
+    return T.summary_entity_coverage(A.current_answers(_answers(spark, base_dir)))
+
+
 def relation_type_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each relation type is stated: triples, distinct edges, documents."""
     t = T.answers_to_triples(_answers(spark, base_dir))
@@ -263,3 +275,22 @@ inc AS (SELECT DISTINCT fetch_id, src AS id FROM t UNION SELECT DISTINCT fetch_i
 SELECT x.id AS a, y.id AS b, count(*) AS documents
 FROM inc x JOIN inc y ON x.fetch_id = y.fetch_id AND x.id < y.id
 GROUP BY x.id, y.id HAVING count(*) >= 2"""
+
+# ``named``: distinct (document, entity) pairs of the current triples.
+NAMED_ENTITIES_CTE = f"""{CURRENT_TRIPLES_CTE},
+named AS (SELECT DISTINCT fetch_id, id FROM (SELECT fetch_id, src AS id FROM t UNION ALL SELECT fetch_id, dst FROM t))"""
+
+ENTITY_MENTIONS_BY_MONTH_SQL = f"""WITH {NAMED_ENTITIES_CTE}
+SELECT named.id, CAST(date_trunc('month', cur.answered_at) AS DATE) AS month, count(*) AS documents
+FROM named JOIN cur USING (fetch_id) GROUP BY named.id, CAST(date_trunc('month', cur.answered_at) AS DATE)"""
+
+SUMMARY_ENTITY_COVERAGE_SQL = f"""WITH {NAMED_ENTITIES_CTE},
+d AS (SELECT fetch_id, answer_id,
+  lower(array_to_string(list_slice(string_split(({BLOCKS})[1], {LF}), 2, 2147483647), {LF})) AS summary FROM cur),
+c AS (SELECT named.fetch_id, count(*) AS entities,
+  count(*) FILTER (WHERE instr(d.summary, lower(replace(named.id, '_', ' '))) > 0) AS covered
+  FROM named JOIN d USING (fetch_id) GROUP BY named.fetch_id)
+SELECT d.fetch_id, d.answer_id, CAST(coalesce(entities, 0) AS INTEGER) AS entities,
+  CAST(coalesce(covered, 0) AS INTEGER) AS covered,
+  CASE WHEN coalesce(entities, 0) = 0 THEN NULL ELSE coalesce(covered, 0) / entities END AS coverage
+FROM d LEFT JOIN c USING (fetch_id)"""

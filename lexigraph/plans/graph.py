@@ -71,6 +71,11 @@ def reciprocal_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.reciprocal_relations(merged_edges(spark, base_dir))
 
 
+def relation_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entity pairs stated in the merged graph with two opposite relations."""
+    return G.relation_conflicts(merged_edges(spark, base_dir))
+
+
 def entity_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices, edges = merged_graph(spark, base_dir)
     return G.entity_case_variants(vertices, edges)
@@ -283,3 +288,8 @@ lab(id, component) USING KEY (id) AS (
   FROM lab l JOIN und n ON n.u = l.id JOIN recurring.lab c ON c.id = n.v
   GROUP BY n.v HAVING min(l.component) < min(c.component))
 SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM lab"""
+
+RELATION_CONFLICTS_SQL = f"""WITH {MERGED_GRAPH_CTE}
+SELECT a.src, a.dst, a.relation AS relation_a, b.relation AS relation_b
+FROM edges a JOIN edges b ON a.src = b.src AND a.dst = b.dst
+WHERE a.relation = 'increases' AND b.relation = 'reduces'"""

@@ -29,6 +29,9 @@ CASES = [
     (AJ.relation_type_frequency, AJ.RELATION_TYPE_FREQUENCY_SQL),
     (AJ.concept_document_frequency, AJ.CONCEPT_DOCUMENT_FREQUENCY_SQL),
     (AJ.concept_cooccurrence, AJ.CONCEPT_COOCCURRENCE_SQL),
+    (AJ.entity_mentions_by_month, AJ.ENTITY_MENTIONS_BY_MONTH_SQL),
+    (AJ.summary_entity_coverage, AJ.SUMMARY_ENTITY_COVERAGE_SQL),
+    (GJ.relation_conflicts, GJ.RELATION_CONFLICTS_SQL),
     (GJ.graph_vertices, GJ.GRAPH_VERTICES_SQL),
     (GJ.graph_edges, GJ.GRAPH_EDGES_SQL),
     (GJ.top_connected_concepts, GJ.TOP_CONNECTED_CONCEPTS_SQL),
