@@ -83,16 +83,20 @@ def current_answers(model_answers: DataFrame) -> DataFrame:
     """Each document's current answer: the latest stored non-null answer by
     ``answered_at``, ties to the greater ``answer_id``.
 
-    ``calls`` counts the document's distinct calls, failed ones included.  The
-    data are hash-partitioned by ``fetch_id`` once; the de-duplication and the
-    choice then run in that partitioning without a second shuffle.
+    ``calls`` counts the document's distinct calls, failed ones included.
+
+    Two keyed aggregates, both combined map-side: first one row per stored
+    call (``fetch_id``, ``answer_id``), which collapses copies and spreads a
+    document with very many calls over many tasks; then the latest call per
+    document, where each task sends at most one candidate per document.  The
+    result is hash-partitioned by ``fetch_id`` for the joins that follow.
     """
-    by_doc = model_answers.repartition("fetch_id").dropDuplicates(["fetch_id", "answer_id"])
     pick = F.when(
         F.col("answer").isNotNull(),
         F.struct("answered_at", "answer_id", "model", "answer"),
     )
-    agg = by_doc.groupBy("fetch_id").agg(F.max(pick).alias("cur"), F.count(F.lit(1)).alias("calls"))
+    per_call = model_answers.groupBy("fetch_id", "answer_id").agg(F.max(pick).alias("cur"))
+    agg = per_call.groupBy("fetch_id").agg(F.max("cur").alias("cur"), F.count(F.lit(1)).alias("calls"))
     return agg.filter(F.col("cur").isNotNull()).select(
         "fetch_id",
         F.col("cur.answer_id").alias("answer_id"),
