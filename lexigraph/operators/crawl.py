@@ -114,15 +114,39 @@ def resume_pending_fetches(seeds: DataFrame, fetched_pages: DataFrame) -> DataFr
 
 
 def fetch_health_by_host(fetched_pages: DataFrame) -> DataFrame:
-    """Crawl outcomes and lower-median latency per host."""
+    """Crawl outcomes and lower-median latency per host.
+
+    A crawl of few hosts puts a large share of all fetches under one key, so
+    every figure combines map-side.  The exact lower median (the smallest
+    latency whose running count reaches half the host's fetches) comes from
+    a histogram: counts per (host, latency) combine map-side, and the running
+    sum runs over distinct latencies only, never over one host's rows.
+    """
+    from pyspark.sql import Window
+
     df = fetch_log(fetched_pages).select(url_host("url").alias("host"), "status", "usable", "elapsed_ms")
     st = F.col("status")
-    return df.groupBy("host").agg(
+    counts = df.groupBy("host").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("usable")).alias("usable"),
         F.count_if(st.between(300, 399)).alias("redirects"),
         F.count_if(st.between(400, 499)).alias("client_errors"),
         F.count_if(st.between(500, 599)).alias("server_errors"),
         F.count_if(st.isNull()).alias("no_response"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY elapsed_ms)").cast("int").alias("median_elapsed_ms"),
+    )
+    hist = df.filter(F.col("elapsed_ms").isNotNull()).groupBy("host", "elapsed_ms").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("host").orderBy("elapsed_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        F.col("host").alias("h"),
+        "elapsed_ms",
+        F.sum("n").over(running).alias("running"),
+        F.sum("n").over(Window.partitionBy("host")).alias("total"),
+    )
+    median = ranked.groupBy("h").agg(
+        F.min(F.when(F.col("running") * 2 >= F.col("total"), F.col("elapsed_ms"))).alias("median_elapsed_ms")
+    )
+    out = counts.join(median, counts["host"].eqNullSafe(median["h"]), "left")
+    return out.select(
+        "host", "attempts", "usable", "redirects", "client_errors", "server_errors", "no_response",
+        F.col("median_elapsed_ms").cast("int").alias("median_elapsed_ms"),
     )

@@ -1,5 +1,6 @@
-"""Mentions per month, summary coverage and opposite relations, on hand-built
-rows checked against values worked out by hand."""
+"""Mentions per month, summary coverage, opposite relations and per-host
+median latency, on hand-built rows checked against values worked out by hand
+or by a brute-force computation."""
 
 from __future__ import annotations
 
@@ -63,3 +64,28 @@ def test_conflicts_need_both_opposites_on_the_same_ordered_pair(spark):
     )
     got = sorted(tuple(r) for r in G.relation_conflicts(edges).collect())
     assert got == [("a", "b", "increases", "reduces"), ("c", "c", "increases", "reduces")]
+
+
+def test_host_median_is_the_lower_median_of_each_host(spark):
+    import random
+    import statistics
+
+    from lexigraph.operators.crawl import fetch_health_by_host
+    from lexigraph.sources.tables import SCHEMAS
+
+    rng = random.Random(7)
+    hosts = {"https://a.example/x": 7, "https://b.example/y": 8, "no-scheme-url": 3, "https://c.example/z": 1}
+    rows, fid = [], 0
+    when = datetime.datetime(2026, 1, 1, tzinfo=UTC)
+    expected = {}
+    for url, n in hosts.items():
+        values = [rng.choice([5, 5, 9, 12, 40, 41, 300]) for _ in range(n)]
+        for v in values:
+            fid += 1
+            rows.append((fid, url, when, 200, "text/html", v, "<p>x</p>", None))
+        host = url.split("://")[1].split("/")[0] if "://" in url else None
+        expected[host] = statistics.median_low(values)
+    rows.append(rows[0])  # a stored copy of one fetch must not count twice
+    pages = spark.createDataFrame(rows, SCHEMAS["fetched_pages"])
+    got = {r.host: r.median_elapsed_ms for r in fetch_health_by_host(pages).collect()}
+    assert got == expected
