@@ -132,6 +132,23 @@ def crawl_to_records(manifest: DataFrame, fetched_pages: DataFrame) -> DataFrame
     return records_from_replay(replay, fetched_pages)
 
 
+def record_keys(manifest: DataFrame, fetched_pages: DataFrame) -> DataFrame:
+    """The keys of the records of ``crawl_to_records`` without parsing a page:
+    every routed line with a usable fetch gets exactly one record, so jobs
+    that need only a record's line, site, entity or fetch skip the HTML stage
+    and never read a page body beyond its null check."""
+    replay = crawl_replay(seed_entities(manifest), fetched_pages, with_html=False)
+    return replay.filter(F.col("usable")).select("line_no", "source", "entity", "url", "fetch_id")
+
+
+def document_sources(keys: DataFrame) -> DataFrame:
+    """Per distinct fetch of ``record_keys``: the site and entity of its first
+    line, as in ``document_corpus``, and ``n_lines``."""
+    first = F.min(F.struct("line_no", "source", "entity"))
+    agg = keys.groupBy("fetch_id").agg(first.alias("r"), F.count(F.lit(1)).alias("n_lines"))
+    return agg.select("fetch_id", "r.source", "r.entity", F.col("n_lines").cast("bigint"))
+
+
 def unusable_lines(manifest: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Routed lines set aside because their replayed fetch is not usable."""
     replay = crawl_replay(seed_entities(manifest), fetched_pages, with_html=False)

@@ -20,6 +20,12 @@ def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.document_corpus(records_job(spark, base_dir))
 
 
+def sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(fetch_id, source, entity) of every corpus document, without parsing pages."""
+    keys = X.record_keys(read_table(spark, base_dir, "url_manifest"), read_table(spark, base_dir, "fetched_pages"))
+    return X.document_sources(keys)
+
+
 def prompt_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two chat messages sent to the model for each document."""
     return I.prompt_messages(corpus(spark, base_dir))
@@ -59,7 +65,7 @@ def enriched_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_pending_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with a usable page but no successful stored answer, with the
     failed calls stored for them and the latest error."""
-    docs = records_job(spark, base_dir).select("fetch_id").distinct()
+    docs = sources(spark, base_dir).select("fetch_id")
     answers = A.distinct_answers(read_table(spark, base_dir, "model_answers"))
     success = F.col("answer").isNotNull() & F.col("error").isNull()
     per_doc = answers.groupBy("fetch_id").agg(
@@ -80,7 +86,7 @@ def triple_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = A.current_answers(read_table(spark, base_dir, "model_answers"))
     lines = T.parse_lines(T.relation_lines_of(cur)).filter(F.col("reason").isNull())
     pages = distinct_fetches(read_table(spark, base_dir, "fetched_pages")).select("fetch_id", "url", "fetched_at")
-    docs = corpus(spark, base_dir).select("fetch_id", "source", "entity")
+    docs = sources(spark, base_dir).select("fetch_id", "source", "entity")
     out = lines.join(pages, "fetch_id", "left").join(docs, "fetch_id", "left")
     return out.select(
         "fetch_id", "line_no", "src", "relation", "dst", "url", "fetched_at", "source", "entity", "model", "answered_at"
@@ -91,10 +97,48 @@ def source_concept_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entities named in answers about pages of both sites, with document
     counts per site."""
     triples = T.answers_to_triples(read_table(spark, base_dir, "model_answers"))
-    docs = corpus(spark, base_dir).select("fetch_id", "source")
+    docs = sources(spark, base_dir).select("fetch_id", "source")
     named = triples.select("fetch_id", F.explode(F.array("src", "dst")).alias("id")).join(docs, "fetch_id")
     counts = named.groupBy("id").agg(
         F.count_distinct(F.when(F.col("source") == "wiki", F.col("fetch_id"))).alias("wiki_documents"),
         F.count_distinct(F.when(F.col("source") == "investopedia", F.col("fetch_id"))).alias("investopedia_documents"),
     )
     return counts.filter((F.col("wiki_documents") > 0) & (F.col("investopedia_documents") > 0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+def _reference_sql():
+    from lexigraph.plans.answers import CURRENT_TRIPLES_CTE
+    from lexigraph.plans.records import CRAWL_REPLAY_SQL
+
+    docs = f"""docs AS (SELECT fetch_id, arg_min(source, line_no) AS source, arg_min(entity, line_no) AS entity
+  FROM ({CRAWL_REPLAY_SQL}) rp WHERE usable GROUP BY fetch_id)"""
+    provenance = f"""WITH {CURRENT_TRIPLES_CTE}, {docs},
+p AS (SELECT DISTINCT fetch_id, url, fetched_at FROM fetched_pages)
+SELECT t.fetch_id, t.line_no, t.src, t.relation, t.dst, p.url, p.fetched_at, d.source, d.entity,
+  cur.model, cur.answered_at
+FROM t JOIN cur ON cur.fetch_id = t.fetch_id LEFT JOIN p ON p.fetch_id = t.fetch_id
+LEFT JOIN docs d ON d.fetch_id = t.fetch_id"""
+    overlap = f"""WITH {CURRENT_TRIPLES_CTE}, {docs},
+named AS (SELECT fetch_id, src AS id FROM t UNION ALL SELECT fetch_id, dst FROM t),
+j AS (SELECT named.id, named.fetch_id, d.source FROM named JOIN docs d ON d.fetch_id = named.fetch_id),
+c AS (SELECT id, count(DISTINCT fetch_id) FILTER (WHERE source = 'wiki') AS wiki_documents,
+        count(DISTINCT fetch_id) FILTER (WHERE source = 'investopedia') AS investopedia_documents
+      FROM j GROUP BY id)
+SELECT id, wiki_documents, investopedia_documents FROM c WHERE wiki_documents > 0 AND investopedia_documents > 0"""
+    pending = f"""WITH {docs},
+failed AS (SELECT * FROM model_answers WHERE NOT (answer IS NOT NULL AND error IS NULL)),
+per AS (SELECT fetch_id, count(DISTINCT answer_id) AS failed_calls FROM failed GROUP BY fetch_id),
+last AS (SELECT fetch_id, error AS last_error FROM (
+  SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY answered_at DESC, answer_id DESC) AS rk FROM failed)
+  WHERE rk = 1),
+ok AS (SELECT DISTINCT fetch_id FROM model_answers WHERE answer IS NOT NULL AND error IS NULL)
+SELECT d.fetch_id, coalesce(per.failed_calls, 0) AS failed_calls, last.last_error
+FROM docs d LEFT JOIN per ON per.fetch_id = d.fetch_id LEFT JOIN last ON last.fetch_id = d.fetch_id
+WHERE d.fetch_id NOT IN (SELECT fetch_id FROM ok)"""
+    return provenance, overlap, pending
+
+
+TRIPLE_PROVENANCE_SQL, SOURCE_CONCEPT_OVERLAP_SQL, RESUME_PENDING_ANSWERS_SQL = _reference_sql()

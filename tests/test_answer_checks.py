@@ -89,3 +89,19 @@ def test_host_median_is_the_lower_median_of_each_host(spark):
     pages = spark.createDataFrame(rows, SCHEMAS["fetched_pages"])
     got = {r.host: r.median_elapsed_ms for r in fetch_health_by_host(pages).collect()}
     assert got == expected
+
+
+def test_document_sources_equal_the_parsed_corpus(spark, data_root):
+    """Every usable routed line yields exactly one record, so the site and
+    entity of each document are known without parsing its page."""
+    import os
+
+    from lexigraph.operators import extract as X
+    from lexigraph.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        manifest, pages = read_table(spark, base, "url_manifest"), read_table(spark, base, "fetched_pages")
+        parsed = X.document_corpus(X.crawl_to_records(manifest, pages)).select("fetch_id", "source", "entity", "n_lines")
+        direct = X.document_sources(X.record_keys(manifest, pages))
+        assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, direct.collect()))

@@ -8,6 +8,7 @@ import os
 
 from conftest import assert_same_rows, duck_over
 from lexigraph.plans import answers as AJ
+from lexigraph.plans import documents as DJ
 from lexigraph.plans import graph as GJ
 from lexigraph.plans import records as RJ
 from lexigraph.plans import topics as TJ
@@ -51,6 +52,9 @@ CASES = [
     (RJ.latest_page_per_url, RJ.LATEST_PAGE_PER_URL_SQL),
     (RJ.resume_pending_fetches, RJ.RESUME_PENDING_FETCHES_SQL),
     (RJ.fetch_health_by_host, RJ.FETCH_HEALTH_BY_HOST_SQL),
+    (DJ.triple_provenance, DJ.TRIPLE_PROVENANCE_SQL),
+    (DJ.source_concept_overlap, DJ.SOURCE_CONCEPT_OVERLAP_SQL),
+    (DJ.resume_pending_answers, DJ.RESUME_PENDING_ANSWERS_SQL),
     (TJ.term_counts, TJ.TERM_COUNTS_SQL),
     (TJ.term_vocabulary, TJ.TERM_VOCABULARY_SQL),
     (TJ.tfidf_weights, TJ.TFIDF_WEIGHTS_SQL),
