@@ -106,6 +106,35 @@ def source_concept_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.filter((F.col("wiki_documents") > 0) & (F.col("investopedia_documents") > 0))
 
 
+def relation_type_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each site rule feeds into the graph: per site of the source page
+    and relation type, the triples and distinct documents stating it.
+
+    Triples of documents outside the corpus are left out.  Both counts
+    combine map-side, so a dominant relation type is no hot spot.
+    """
+    triples = T.answers_to_triples(read_table(spark, base_dir, "model_answers"))
+    docs = sources(spark, base_dir).select("fetch_id", "source")
+    return triples.join(docs, "fetch_id").groupBy("source", "relation").agg(
+        F.count(F.lit(1)).alias("triples"), F.count_distinct("fetch_id").alias("documents")
+    )
+
+
+def entity_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which concepts the latest answers introduced: per entity named by a
+    current answer, the earliest ``answered_at`` of such an answer, the
+    documents naming it, and whether the stored vertex set already held it."""
+    cur = A.current_answers(read_table(spark, base_dir, "model_answers"))
+    named = T.triples_of(cur).select("fetch_id", F.explode(F.array("src", "dst")).alias("id")).distinct()
+    seen = named.join(cur.select("fetch_id", "answered_at"), "fetch_id").groupBy("id").agg(
+        F.min("answered_at").alias("first_answered_at"), F.count(F.lit(1)).alias("documents")
+    )
+    stored = read_table(spark, base_dir, "kg_entities").select(F.col("name").alias("id")).distinct()
+    flagged = stored.select("id", F.lit(True).alias("in_store"))
+    out = seen.join(flagged, "id", "left")
+    return out.select("id", "first_answered_at", "documents", F.coalesce("in_store", F.lit(False)).alias("in_store"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the stored tables that state what the jobs return.
 
@@ -138,7 +167,16 @@ ok AS (SELECT DISTINCT fetch_id FROM model_answers WHERE answer IS NOT NULL AND
 SELECT d.fetch_id, coalesce(per.failed_calls, 0) AS failed_calls, last.last_error
 FROM docs d LEFT JOIN per ON per.fetch_id = d.fetch_id LEFT JOIN last ON last.fetch_id = d.fetch_id
 WHERE d.fetch_id NOT IN (SELECT fetch_id FROM ok)"""
-    return provenance, overlap, pending
-
-
-TRIPLE_PROVENANCE_SQL, SOURCE_CONCEPT_OVERLAP_SQL, RESUME_PENDING_ANSWERS_SQL = _reference_sql()
+    by_site = f"""WITH {CURRENT_TRIPLES_CTE}, {docs}
+SELECT d.source, t.relation, count(*) AS triples, count(DISTINCT t.fetch_id) AS documents
+FROM t JOIN docs d ON d.fetch_id = t.fetch_id GROUP BY d.source, t.relation"""
+    first_seen = f"""WITH {CURRENT_TRIPLES_CTE},
+named AS (SELECT DISTINCT fetch_id, id FROM (SELECT fetch_id, src AS id FROM t UNION ALL SELECT fetch_id, dst FROM t))
+SELECT named.id, min(cur.answered_at) AS first_answered_at, count(*) AS documents,
+  named.id IN (SELECT name FROM kg_entities) AS in_store
+FROM named JOIN cur ON cur.fetch_id = named.fetch_id GROUP BY named.id"""
+    return provenance, overlap, pending, by_site, first_seen
+
+
+(TRIPLE_PROVENANCE_SQL, SOURCE_CONCEPT_OVERLAP_SQL, RESUME_PENDING_ANSWERS_SQL, RELATION_TYPE_BY_SITE_SQL,
+ ENTITY_FIRST_SEEN_SQL) = _reference_sql()

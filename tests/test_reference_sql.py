@@ -55,6 +55,8 @@ CASES = [
     (DJ.triple_provenance, DJ.TRIPLE_PROVENANCE_SQL),
     (DJ.source_concept_overlap, DJ.SOURCE_CONCEPT_OVERLAP_SQL),
     (DJ.resume_pending_answers, DJ.RESUME_PENDING_ANSWERS_SQL),
+    (DJ.relation_type_by_site, DJ.RELATION_TYPE_BY_SITE_SQL),
+    (DJ.entity_first_seen, DJ.ENTITY_FIRST_SEEN_SQL),
     (TJ.term_counts, TJ.TERM_COUNTS_SQL),
     (TJ.term_vocabulary, TJ.TERM_VOCABULARY_SQL),
     (TJ.tfidf_weights, TJ.TFIDF_WEIGHTS_SQL),
