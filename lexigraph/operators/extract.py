@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lexigraph.functions import html as html_rules
 from lexigraph.operators.crawl import bodies, crawl_replay
 from lexigraph.operators.manifest import WIKI, seed_entities
-from lexigraph.session import python_stage_partitions, ship_by_value
+from lexigraph.session import cut_lineage, python_stage_partitions, ship_by_value
 
 # Related entity names are list texts of this many code points, inclusive.
 RELATED_MIN_CHARS = 5
@@ -127,8 +127,13 @@ def records_from_replay(replay: DataFrame, fetched_pages: DataFrame | None = Non
 
 def crawl_to_records(manifest: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Route manifest lines, replay the stored crawl and extract one record
-    per line with a usable fetch."""
-    replay = crawl_replay(seed_entities(manifest), fetched_pages, with_html=False)
+    per line with a usable fetch.
+
+    The replay (one small row per manifest line, no bodies) is materialised
+    once: it feeds both the records and the choice of bodies to read, and
+    building it scans the crawl log, page-body column included.
+    """
+    replay = cut_lineage(crawl_replay(seed_entities(manifest), fetched_pages, with_html=False))
     return records_from_replay(replay, fetched_pages)
 
 

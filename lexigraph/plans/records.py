@@ -86,11 +86,12 @@ def run_crawl_to_records(manifest: DataFrame, fetched_pages: DataFrame, out_dir:
     Writes the records as JSON Lines per source (``out_dir/records``), the
     routed lines set aside because their fetch is not usable, with status and
     error (``out_dir/unusable``), and the wiki content-length report
-    (``out_dir/wiki_stats``).  Records are materialised once, so pages are
-    parsed once for all outputs.
+    (``out_dir/wiki_stats``).  The replay and the records are each
+    materialised once, so the crawl log is scanned once and pages are parsed
+    once for all outputs.
     """
     spark = manifest.sparkSession
-    replay = C.crawl_replay(M.seed_entities(manifest), fetched_pages, with_html=False)
+    replay = cut_lineage(C.crawl_replay(M.seed_entities(manifest), fetched_pages, with_html=False))
     recs = cut_lineage(X.records_from_replay(replay, fetched_pages).select(*X.RECORD_COLUMNS))
     files.write_records_jsonl(recs, f"{out_dir}/records")
     replay.filter(~F.col("usable")).select(
