@@ -38,9 +38,16 @@ def fetch_log(fetched_pages: DataFrame) -> DataFrame:
 
 
 def bodies(fetched_pages: DataFrame, fetch_ids: DataFrame) -> DataFrame:
-    """``(fetch_id, html)`` for the given fetch ids only, one row each."""
+    """``(fetch_id, html)`` for the given fetch ids with a body, one row each.
+
+    Copies of one fetch are collapsed before the semi-join: the de-duplicating
+    aggregate combines map-side, so a fetch stored very many times sends one
+    body per map task, not every copy, to the task owning its id.  The join
+    then reuses that partitioning and moves no body again.
+    """
     wanted = fetch_ids.select("fetch_id").distinct()
-    return fetched_pages.select("fetch_id", "html").join(wanted, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    distinct_bodies = fetched_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    return distinct_bodies.join(wanted, "fetch_id", "left_semi")
 
 
 def url_summary(fetched_pages: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ A page is parsed once, in one ``mapInPandas`` pass that yields every feature
 (title, wiki paragraphs, list texts, article candidates).  The choices
 between candidates, the length filter and the joins to manifest lines are
 column expressions afterwards.  Pages are de-duplicated by ``fetch_id``
-before the Python stage so a page stored twice is parsed once, and only the
-two columns the parser needs cross into Python.
+before the Python stage so a page stored twice is parsed once; the
+de-duplication combines map-side, so even a page copied very many times
+sends one copy per map task to the shuffle.  Only the two columns the parser
+needs cross into Python.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ def page_features(pages: DataFrame) -> DataFrame:
     src = (
         pages.filter(F.col("html").isNotNull())
         .select("fetch_id", "html")
-        .repartition(n, "fetch_id")
         .dropDuplicates(["fetch_id"])
+        .repartition(n, "fetch_id")
     )
     return src.mapInPandas(html_rules.features_batches, html_rules.FEATURE_SCHEMA)
 

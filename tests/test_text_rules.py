@@ -209,3 +209,18 @@ def test_triple_text_modes(spark):
     clean = [r[0] for r in df.select(T.triple_text("clean")).collect()]
     assert literal == ["prit part_ income", "cost  debt sets Offer", "of Of OF"]
     assert clean == ["profit part_of income", "cost debt sets Offer", "ooff Of OF"]
+
+
+def test_copies_of_one_fetch_are_parsed_once(spark):
+    from lexigraph.operators import crawl as C
+
+    # One fetch stored 300 times over several input partitions, one stored
+    # once, and one row without a body.
+    hot = "<title>Hot</title><article>Kept</article>"
+    rows = [(7, hot)] * 300 + [(8, "<p>Cold</p>"), (9, None)]
+    pages = spark.createDataFrame(rows, "fetch_id bigint, html string").repartition(6)
+    feats = X.page_features(pages).select("fetch_id", "title", "article").collect()
+    assert sorted(tuple(r) for r in feats) == [(7, "Hot", "Kept"), (8, None, None)]
+    wanted = spark.createDataFrame([(7,), (7,), (9,), (10,)], "fetch_id bigint")
+    got = sorted(tuple(r) for r in C.bodies(pages, wanted).collect())
+    assert got == [(7, hot)]
