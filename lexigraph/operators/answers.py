@@ -107,6 +107,26 @@ def current_answers(model_answers: DataFrame) -> DataFrame:
     )
 
 
+def latest_answer_per_model(model_answers: DataFrame) -> DataFrame:
+    """Each (document, model)'s latest stored non-null answer by
+    ``answered_at``, ties to the greater ``answer_id``.
+
+    Built like ``current_answers``: one row per stored call first, then one
+    per (document, model), both aggregates combined map-side.  The current
+    answer of a document is the latest of these rows.
+    """
+    pick = F.when(F.col("answer").isNotNull(), F.struct("answered_at", "answer_id", "answer"))
+    per_call = model_answers.groupBy("fetch_id", "model", "answer_id").agg(F.max(pick).alias("cur"))
+    agg = per_call.groupBy("fetch_id", "model").agg(F.max("cur").alias("cur"))
+    return agg.filter(F.col("cur").isNotNull()).select(
+        "fetch_id",
+        F.col("cur.answer_id").alias("answer_id"),
+        "model",
+        F.col("cur.answered_at").alias("answered_at"),
+        F.col("cur.answer").alias("answer"),
+    )
+
+
 def summary_length_check(model_answers: DataFrame, limit: int = 128) -> DataFrame:
     """Check each summary against the requested word limit."""
     s = answer_summaries(model_answers)

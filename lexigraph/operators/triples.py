@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import py_split
-from lexigraph.operators.answers import current_answers, explode_relation_lines
+from lexigraph.operators.answers import current_answers, explode_relation_lines, latest_answer_per_model
 
 # Leading list numbering and bullets: Unicode decimal digits, '-', '.', space.
 NUMBERING = r"^[\p{Nd}\-. ]+"
@@ -184,3 +184,45 @@ def summary_entity_coverage(current: DataFrame) -> DataFrame:
         F.coalesce("covered", F.lit(0)).cast("int").alias("covered"),
     )
     return out.withColumn("coverage", F.try_divide(F.col("covered").cast("double"), F.col("entities")))
+
+
+def answer_drift_by_model(model_answers: DataFrame) -> DataFrame:
+    """Per document answered by more than one model: for each other model,
+    how many distinct edges (src, relation, dst) of the current answer that
+    model's latest answer also states.
+
+    One row per (document, other model).  ``edges`` and ``other_edges`` count
+    the distinct edges of the current answer and of the other model's latest
+    answer; ``shared`` those in both; ``agreement`` is ``shared / edges``,
+    null when the current answer has no edges.
+
+    Edges are compared by a join on (document, edge), so a document with
+    very many edges spreads over many tasks, and each edge key holds at most
+    one row per model.  No pairs of answers beyond (current, other) are
+    formed.
+    """
+    latest = latest_answer_per_model(model_answers)
+    newest = latest.groupBy("fetch_id").agg(F.max(F.struct("answered_at", "answer_id", "model")).alias("c"))
+    cur = newest.select("fetch_id", F.col("c.answer_id").alias("answer_id"), F.col("c.model").alias("model"))
+    others = latest.select(
+        "fetch_id", F.col("answer_id").alias("other_answer_id"), F.col("model").alias("other_model")
+    ).join(cur, "fetch_id").filter(F.col("other_answer_id") != F.col("answer_id"))
+
+    edges = triples_of(latest).select("fetch_id", "answer_id", "src", "relation", "dst").distinct()
+    sizes = edges.groupBy("fetch_id", "answer_id").agg(F.count(F.lit(1)).alias("n"))
+    cur_edges = edges.join(cur.select("fetch_id", "answer_id"), ["fetch_id", "answer_id"], "left_semi").drop("answer_id")
+    other_edges = edges.join(
+        others.select("fetch_id", F.col("other_answer_id").alias("answer_id")), ["fetch_id", "answer_id"], "left_semi"
+    ).withColumnRenamed("answer_id", "other_answer_id")
+    shared = cur_edges.join(other_edges, ["fetch_id", "src", "relation", "dst"]).groupBy(
+        "fetch_id", "other_answer_id"
+    ).agg(F.count(F.lit(1)).alias("shared"))
+    out = (
+        others.join(sizes.withColumnRenamed("n", "edges"), ["fetch_id", "answer_id"], "left")
+        .join(sizes.select("fetch_id", F.col("answer_id").alias("other_answer_id"), F.col("n").alias("other_edges")),
+              ["fetch_id", "other_answer_id"], "left")
+        .join(shared, ["fetch_id", "other_answer_id"], "left")
+    )
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ("edges", "other_edges", "shared")]
+    out = out.select("fetch_id", "answer_id", "model", "other_answer_id", "other_model", *counts)
+    return out.withColumn("agreement", F.try_divide(F.col("shared").cast("double"), F.col("edges")))

@@ -86,6 +86,13 @@ def summary_entity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.summary_entity_coverage(A.current_answers(_answers(spark, base_dir)))
 
 
+def answer_drift_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document answered by several models, how many of the current
+    answer's distinct edges each other model's latest answer also states:
+    a comparison of models on the same pages."""
+    return T.answer_drift_by_model(_answers(spark, base_dir))
+
+
 def relation_type_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each relation type is stated: triples, distinct edges, documents."""
     t = T.answers_to_triples(_answers(spark, base_dir))
@@ -294,3 +301,33 @@ SELECT d.fetch_id, d.answer_id, CAST(coalesce(entities, 0) AS INTEGER) AS entiti
   CAST(coalesce(covered, 0) AS INTEGER) AS covered,
   CASE WHEN coalesce(entities, 0) = 0 THEN NULL ELSE coalesce(covered, 0) / entities END AS coverage
 FROM d LEFT JOIN c USING (fetch_id)"""
+
+# ``latest``: each (document, model)'s latest non-null answer; ``cur``: the
+# latest of those per document, which is the document's current answer.
+ANSWER_DRIFT_BY_MODEL_SQL = f"""WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id, model ORDER BY answered_at DESC, answer_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM model_answers) WHERE answer IS NOT NULL)
+  WHERE rn = 1),
+cur AS (
+  SELECT fetch_id, answer_id, model FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY answered_at DESC, answer_id DESC) AS rn FROM latest)
+  WHERE rn = 1),
+{relation_lines_cte("latest", "fetch_id, answer_id")},
+{parsed_lines_cte("fetch_id, answer_id")},
+e AS (SELECT DISTINCT fetch_id, answer_id, src, relation, dst FROM parsed WHERE reason IS NULL),
+n AS (SELECT fetch_id, answer_id, count(*) AS n FROM e GROUP BY fetch_id, answer_id),
+o AS (SELECT cur.fetch_id, cur.answer_id, cur.model, l.answer_id AS other_answer_id, l.model AS other_model
+  FROM cur JOIN latest l ON l.fetch_id = cur.fetch_id AND l.answer_id <> cur.answer_id),
+s AS (SELECT o.fetch_id, o.other_answer_id, count(*) AS shared
+  FROM o JOIN e x ON x.fetch_id = o.fetch_id AND x.answer_id = o.answer_id
+  JOIN e y ON y.fetch_id = o.fetch_id AND y.answer_id = o.other_answer_id
+    AND x.src = y.src AND x.relation = y.relation AND x.dst = y.dst
+  GROUP BY o.fetch_id, o.other_answer_id)
+SELECT o.fetch_id, o.answer_id, o.model, o.other_answer_id, o.other_model,
+  CAST(coalesce(a.n, 0) AS INTEGER) AS edges, CAST(coalesce(b.n, 0) AS INTEGER) AS other_edges,
+  CAST(coalesce(s.shared, 0) AS INTEGER) AS shared,
+  CASE WHEN coalesce(a.n, 0) = 0 THEN NULL ELSE coalesce(s.shared, 0) / a.n END AS agreement
+FROM o LEFT JOIN n a ON a.fetch_id = o.fetch_id AND a.answer_id = o.answer_id
+LEFT JOIN n b ON b.fetch_id = o.fetch_id AND b.answer_id = o.other_answer_id
+LEFT JOIN s ON s.fetch_id = o.fetch_id AND s.other_answer_id = o.other_answer_id"""

@@ -1,5 +1,5 @@
-"""Mentions per month, summary coverage, opposite relations and per-host
-median latency, on hand-built rows checked against values worked out by hand
+"""Mentions per month, summary coverage, model drift, opposite relations and
+per-host median latency, on hand-built rows checked against values worked out by hand
 or by a brute-force computation."""
 
 from __future__ import annotations
@@ -49,6 +49,43 @@ def test_summary_coverage_reads_underscores_as_spaces(spark):
     assert 13 not in got
 
 
+# Made-up answers from three models (one with no model name) about two pages.
+REL = "Summary:\nS.\n\nRelations:\n"
+DRIFT_ANSWERS = [
+    # Page 20: model a is current; b's latest call failed, so its earlier
+    # answer counts; c (no name) answered with no relation block.
+    (1, 20, "a", (2026, 3, 3), REL + "1. (x)-[up]->(y)\n2. (x)-[up]->(y)\n3. (y)-[down]->(z)\n4. (p)-[up]->(q)"),
+    (2, 20, "b", (2026, 3, 1), REL + "1. (x)-[up]->(y)\n2. (y)-[up]->(z)\n3. (p)-[up]->(q)"),
+    (3, 20, "b", (2026, 3, 2), None),
+    (4, 20, None, (2026, 2, 1), "Summary:\nNo relations."),
+    (4, 20, None, (2026, 2, 1), "Summary:\nNo relations."),
+    # Page 21: one model only, so no comparison; page 22: the current answer
+    # has no edges.
+    (5, 21, "a", (2026, 3, 1), REL + "1. (x)-[up]->(y)"),
+    (6, 21, "a", (2026, 3, 2), REL + "1. (x)-[up]->(z)"),
+    (7, 22, "b", (2026, 3, 2), "Summary:\nEmpty."),
+    (8, 22, "a", (2026, 3, 1), REL + "1. (x)-[up]->(y)"),
+]
+
+
+def test_drift_counts_shared_distinct_edges_against_each_other_model(spark):
+    full = [
+        (aid, fid, model, 0.8, datetime.datetime(*ts, tzinfo=UTC), text, None if text else "boom", "stop", 10)
+        for aid, fid, model, ts, text in DRIFT_ANSWERS
+    ]
+    answers = spark.createDataFrame(full, SCHEMAS["model_answers"])
+    got = {
+        (r.fetch_id, r.other_model): (r.answer_id, r.model, r.other_answer_id, r.edges, r.other_edges, r.shared,
+                                      r.agreement)
+        for r in T.answer_drift_by_model(answers).collect()
+    }
+    assert got == {
+        (20, "b"): (1, "a", 2, 3, 3, 2, 2 / 3),
+        (20, None): (1, "a", 4, 3, 0, 0, 0.0),
+        (22, "a"): (7, "b", 8, 0, 1, 0, None),
+    }
+
+
 def test_conflicts_need_both_opposites_on_the_same_ordered_pair(spark):
     edges = spark.createDataFrame(
         [

@@ -32,6 +32,7 @@ CASES = [
     (AJ.concept_cooccurrence, AJ.CONCEPT_COOCCURRENCE_SQL),
     (AJ.entity_mentions_by_month, AJ.ENTITY_MENTIONS_BY_MONTH_SQL),
     (AJ.summary_entity_coverage, AJ.SUMMARY_ENTITY_COVERAGE_SQL),
+    (AJ.answer_drift_by_model, AJ.ANSWER_DRIFT_BY_MODEL_SQL),
     (GJ.relation_conflicts, GJ.RELATION_CONFLICTS_SQL),
     (GJ.graph_vertices, GJ.GRAPH_VERTICES_SQL),
     (GJ.graph_edges, GJ.GRAPH_EDGES_SQL),
