@@ -11,11 +11,12 @@ entry for each batch, not one for each document.
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.llm import hashing
@@ -28,9 +29,23 @@ ENTRY_SCHEMA = "bucket int, entries binary, settled binary"
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it again."""
-    path = work_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = work_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    release_shuffles(spark)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so once the JVM has collected their plans.  The second collection
+    takes what the clean-up after the first one has let go.  A job of many steps
+    then needs the disk of its largest step, not that of all of them."""
+    collect = spark.sparkContext._jvm.System.gc
+    collect()
+    time.sleep(0.5)
+    collect()
 
 
 def bucket_bits(docs: DataFrame) -> int:
@@ -109,10 +124,10 @@ def repeats(docs: DataFrame, runs: Callable, bits: int, later_only: bool, exact:
     ``docs`` has doc_id (never null), text (never null) and any list columns
     that ``runs`` needs.  ``runs(doc_ids, data, offsets, lists)`` gives
     for a chunk of documents the arrays key, check, document index, position
-    and whether the entry is indexed.  ``exact`` ships whole keys (96 bits);
-    otherwise 40 bits beyond the bucket, enough to propose candidates.
+    and whether the entry is indexed.  ``exact`` compares 88 bits beyond
+    the bucket; otherwise 40, enough to propose candidates.
     """
-    width = 8 if exact else 5
+    width = 7 if exact else 5
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,8 +140,7 @@ def repeats(docs: DataFrame, runs: Callable, bits: int, later_only: bool, exact:
                 order, repeat, speaks, indexed, shared = settle(key, check, doc, pos, indexed, np.zeros(len(key), bool), later_only)
                 key, check, doc, pos = key[order], check[order], doc[order], pos[order]
                 bucket = (key >> np.uint64(64 - bits)).astype(np.int32)
-                if not exact:
-                    key = (key << np.uint64(bits)) >> np.uint64(24)
+                key = (key << np.uint64(bits)) >> np.uint64(64 - 8 * width)
                 flags = indexed + 2 * shared
                 edges = np.searchsorted(bucket, np.arange((1 << bits) + 1)) if bits < 12 else None
                 present = np.unique(bucket) if edges is None else np.flatnonzero(np.diff(edges))

@@ -14,6 +14,7 @@ the rank half a length on.  Only the surviving positions move in each round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from lexigraph.llm import hashing, repeats
 STRING_BYTES = 50
 #: Chosen positions that a long run spans.
 RUN_STEPS = 4
+#: Passes of the last round, which moves the most positions; each needs its share of disk.
+LAST_PASSES = 2
 
 
 def _sliding(values: np.ndarray, width: int, better) -> np.ndarray:
@@ -107,8 +110,9 @@ def _marked(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _strings(half: int, length: int):
-    """Round three: full-length ranks of the positions that are not settled yet."""
+def _strings(half: int, length: int, share: int):
+    """Round three: full-length ranks of the positions that are not settled yet,
+    of which each pass takes the ranks of one share."""
 
     def runs(data, offsets, lists):
         row, pos = repeats.list_values(lists[0])
@@ -118,7 +122,10 @@ def _strings(half: int, length: int):
         owner = np.searchsorted(offsets, at, "right") - 1
         whole = at + length <= offsets[owner + 1]
         at, owner = at[whole], owner[whole]
-        return *_exact(data, at, at + length), owner, at - offsets[owner], np.ones(len(at), bool)
+        key, check = _exact(data, at, at + length)
+        own = key % np.uint64(LAST_PASSES) == share
+        key, check, at, owner = key[own], check[own], at[own], owner[own]
+        return key, check, owner, at - offsets[owner], np.ones(len(at), bool)
 
     return runs
 
@@ -149,7 +156,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
     live = repeats.stored(repeats.repeats(known, _chosen(half, length), bits, later_only=False, exact=False), "live_positions")
     runs = repeats.stored(repeats.repeats(known.join(_lists({"live": live}), "doc_id"), _joined(half, length), bits, later_only=True, exact=True), "long_runs")
     rest = known.join(_lists({"live": live, "runs": runs}), "doc_id")
-    strings = repeats.stored(repeats.repeats(rest, _strings(half, length), bits, later_only=True, exact=True), "strings")
+    passes = [repeats.stored(repeats.repeats(rest, _strings(half, length, k), bits, later_only=True, exact=True), "strings") for k in range(LAST_PASSES)]
+    strings = reduce(DataFrame.unionAll, passes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
