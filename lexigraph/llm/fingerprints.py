@@ -16,7 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexigraph.llm.repeats import bucket_bits, stored
+
 SAMPLES = 32
+#: Samples that one row of the table of draws holds.  Java compiles only short methods,
+#: so the code that Spark generates for a row must stay short.
+ROW_SAMPLES = 4
 WORD_CLASSES = 1 << 16
 #: The class of texts without words.
 NO_WORD = WORD_CLASSES
@@ -24,35 +29,39 @@ NO_WORD = WORD_CLASSES
 STRETCH_BITS = 10
 
 
-def _uniform(seed: int) -> Column:
-    bits = F.xxhash64("class", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))
+def _uniform(seed: Column) -> Column:
+    bits = F.xxhash64("class", seed).bitwiseAND(F.lit((1 << 52) - 1))
     return (bits + 0.5) / float(1 << 52)
 
 
 def _draws(spark: SparkSession, samples: int) -> DataFrame:
-    """For each class and sample: gamma(2, 1) ``r``, log of gamma(2, 1) ``c``, uniform ``b``."""
+    """For each class and sample: gamma(2, 1) ``r``, log of gamma(2, 1) ``c``, uniform ``b``;
+    ROW_SAMPLES of them in each row, which ``part`` numbers."""
     columns = []
-    for k in range(samples):
+    for k in range(ROW_SAMPLES):
+        seed = [(F.col("part") * ROW_SAMPLES + k) * 5 + i for i in range(5)]
         columns += [
-            (-F.log(_uniform(5 * k) * _uniform(5 * k + 1))).alias(f"r{k}"),
-            F.log(-F.log(_uniform(5 * k + 2) * _uniform(5 * k + 3))).alias(f"c{k}"),
-            _uniform(5 * k + 4).alias(f"b{k}"),
+            (-F.log(_uniform(seed[0]) * _uniform(seed[1]))).alias(f"r{k}"),
+            F.log(-F.log(_uniform(seed[2]) * _uniform(seed[3]))).alias(f"c{k}"),
+            _uniform(seed[4]).alias(f"b{k}"),
         ]
-    return spark.range(WORD_CLASSES + 1).select(F.col("id").cast("int").alias("class")).select("class", *columns)
+    classes = spark.range(WORD_CLASSES + 1).select(F.col("id").cast("int").alias("class"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(samples // ROW_SAMPLES - 1)))
+    return classes.select("class", parts.alias("part")).select("class", "part", *columns)
 
 
 def _signatures(texts: DataFrame, keys: list[str], samples: int) -> DataFrame:
-    """``signature`` (an array of sample values) of each row's ``text``."""
+    """``signature`` (an array of sample values) of each row's ``text``, in parts."""
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
     of_word = F.when(F.col("word") == "", NO_WORD).otherwise(F.pmod(F.xxhash64("word"), F.lit(WORD_CLASSES))).cast("int")
     bags = texts.select(*keys, F.explode(words).alias("word")).groupBy(*keys, of_word.alias("class")).count()
     drawn = bags.select(*keys, "class", F.log("count").alias("weight")).join(F.broadcast(_draws(texts.sparkSession, samples)), "class")
     least = []
-    for k in range(samples):
+    for k in range(ROW_SAMPLES):
         r, c, b = F.col(f"r{k}"), F.col(f"c{k}"), F.col(f"b{k}")
         least.append(F.min(c - r * (F.floor(F.col("weight") / r + b) - b + 1)).alias(f"s{k}"))
-    return drawn.groupBy(*keys).agg(*least).select(*keys, F.array(*(F.col(f"s{k}") for k in range(samples))).alias("signature"))
+    return drawn.groupBy(*keys, "part").agg(*least).select(*keys, "part", F.array(*(F.col(f"s{k}") for k in range(ROW_SAMPLES))).alias("signature"))
 
 
 def likeness(x: Column, y: Column) -> Column:
@@ -94,15 +103,21 @@ def fingerprint_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.left("text", size - quarter), F.left(F.col("next"), quarter))
-    # All that follows is keyed by stretch and stays where this one shuffle put it.
-    texts = with_next(docs).repartition("stretch").withColumn("next", F.coalesce(F.lead("text").over(order), F.lit("")))
+    # What follows is keyed by stretch and stays where this one shuffle put it.
+    tasks = 1 << bucket_bits(docs)
+    texts = with_next(docs).repartition(tasks, "stretch").withColumn("next", F.coalesce(F.lead("text").over(order), F.lit("")))
     texts = texts.select("stretch", "guest", "doc_id", "text", F.when(~F.col("guest"), edited).alias("edited"))
-    facts = texts.where("not guest").select("stretch", "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     both = texts.select("stretch", "guest", "doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text")).where("text is not null")
     signed = _signatures(both, ["stretch", "guest", "doc_id", "version"], samples)
-    pairs = signed.groupBy("stretch", "guest", "doc_id").agg(*(F.max(F.when(F.col("version") == v, F.col("signature"))).alias(c) for v, c in enumerate(("own", "changed"))))
-    pairs = pairs.withColumn("following", F.lead("own").over(order)).where("not guest")
-    return facts.join(pairs, ["stretch", "doc_id"]).select(
+
+    def whole(version: int) -> Column:
+        parts = range(samples // ROW_SAMPLES)
+        return F.concat(*(F.max(F.when((F.col("version") == version) & (F.col("part") == p), F.col("signature"))) for p in parts))
+
+    pairs = signed.groupBy("stretch", "guest", "doc_id").agg(whole(0).alias("own"), whole(1).alias("changed"))
+    pairs = stored(pairs.withColumn("following", F.lead("own").over(order)).where("not guest"), "signatures")
+    facts = texts.where("not guest").select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    return facts.join(pairs, "doc_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
