@@ -166,7 +166,8 @@ def _possible(percent: int):
     )
 
 
-_PAIR = (F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+def _distinct_pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -215,7 +216,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     typical = postings.groupBy("gram").agg(F.min(F.struct(*members)).alias("m")).select("gram", "m.*")
     typical = repeats.stored(typical, "typical_sets")
     met = postings.alias("x").join(typical.alias("y"), F.expr("x.gram = y.gram and x.doc <> y.doc") & _possible(percent))
-    met = repeats.stored(met.select(*_PAIR).distinct(), "typical_pairs")
+    met = repeats.stored(_distinct_pairs(met), "typical_pairs")
     links = _verified(met, known, words, percent)
 
     groups = components(links)
@@ -227,7 +228,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     split = repeats.stored(listed.join(largest, "gram"), "split_lists")
     others = split.where("component <> largest").alias("x")
     apart = F.expr("x.gram = y.gram and x.component <> y.component and (y.component = y.largest or x.doc < y.doc)")
-    rest = others.join(split.alias("y"), apart & _possible(percent)).select(*_PAIR).distinct().join(met, ["a", "b"], "left_anti")
+    rest = _distinct_pairs(others.join(split.alias("y"), apart & _possible(percent))).join(met, ["a", "b"], "left_anti")
     links = links.unionAll(_verified(repeats.stored(rest, "other_pairs"), known, words, percent))
 
     groups = components(links)

@@ -278,13 +278,13 @@ def score(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 
 #: A quarter of the documents, by id, is never learned from.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 4 = 2")
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)"
 
 
 def learned(spark: SparkSession, base_dir: str) -> SpanTagger:
     """A tagger for the stored documents, trained on those not held out."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{name}.parquet") for name in ("documents", "labels"))
-    return train(docs, labels.where(~HELD_OUT))
+    return train(docs, labels.where(f"not {HELD_OUT}"))
 
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,7 +292,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     return score(docs, learned(spark, base_dir)).select(
         "doc_id",
-        F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"),
+        F.expr(HELD_OUT).alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
         "toxic_spans",
