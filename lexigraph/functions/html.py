@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
+#: Blocks that go on when a new paragraph ends the one they were opened in.
+BLOCK_TAGS = {"div", "ul", "ol", "dl", "table"}
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr keygen".split()
 )
@@ -79,16 +81,29 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def _close_paragraph(self) -> None:
+        """End the open paragraph; a block opened inside it stays open beside it."""
+        open_tags = [el.tag for el in self.stack]
+        if "p" not in open_tags[1:]:
+            return
+        at = len(open_tags) - 1 - open_tags[::-1].index("p")
+        block = next((i for i in range(at + 1, len(open_tags)) if open_tags[i] in BLOCK_TAGS), None)
+        if block is None:
+            del self.stack[at:]
+            return
+        self.stack[at - 1].children.append(self.stack[block - 1].children.pop())
+        del self.stack[at:block]
+
     def handle_starttag(self, tag, attrs):
         if tag == "p":
-            self._close_to("p")
+            self._close_paragraph()
         el = self._open(tag, attrs)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
         if tag == "p":
-            self._close_to("p")
+            self._close_paragraph()
         self._open(tag, attrs)
 
     def handle_endtag(self, tag):

@@ -13,6 +13,8 @@ checkpoints so a lost executor never replays the whole history.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,7 +260,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components, labelled by their smallest vertex name.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
@@ -293,7 +295,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     current = pairs
     last = signature(current)
-    for _ in range(max_rounds):
+    while True:
         current = cut_lineage(small_star(cut_lineage(large_star(current))))
         sig = signature(current)
         if sig == last:
@@ -312,7 +314,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200, checkpoint_every: int = 5, split_edges: int = 1_000_000) -> DataFrame:
+             checkpoint_every: int = 5, split_edges: int = 1_000_000) -> DataFrame:
     """PageRank over the distinct (src, dst) links with ``src != dst``.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / out(u) over links u -> v +
@@ -324,10 +326,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     The weighted links are partitioned once and never shuffled again: per
     iteration only the ranks (one row per vertex) and the map-side-combined
     contributions move.  A source with more than ``split_edges`` links would
-    make one task carry all of them on every iteration, so when such hubs
-    exist the links are keyed by (src, salt) instead, each hub spread over
-    ``ceil(out / split_edges)`` salts, and each iteration copies a vertex's
-    rank to its salts (at most N + links / split_edges rows).
+    make one task carry all of them on every iteration, so the links are keyed
+    by (src, salt), each source spread over ``ceil(out / split_edges)`` salts
+    (one for most), and each iteration copies a vertex's rank to its salts (at most N + links / split_edges rows).
     """
     from pyspark import StorageLevel
 
@@ -339,12 +340,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         by=["id"],
     )
     stats = deg.agg(
-        F.count(F.lit(1)).alias("n"), F.max("out").alias("widest"), F.sum(F.when(F.col("out") == 0, 1)).alias("sinks")
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("out") == 0, 1)).alias("sinks")
     ).first()
     n = stats["n"]
     if n == 0:
         return deg.select("id", F.lit(0.0).alias("rank"))
-    salted = stats["widest"] > split_edges
 
     def salts(out):
         return F.greatest(F.lit(1), F.ceil(out / F.lit(split_edges))).cast("int")
@@ -355,21 +355,18 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         "dst",
         (F.lit(1.0) / F.col("out")).alias("w"),
     )
-    routes = cut_lineage(weighted, by=["src", "salt"]) if salted else cut_lineage(weighted.drop("salt"), by=["src"])
+    routes = cut_lineage(weighted, by=["src", "salt"])
 
     ranks = deg.select(
         "id", (F.col("out") > 0).alias("has_out"), salts(F.col("out")).alias("salts"), F.lit(1.0 / n).alias("rank")
     )
     dangling = (stats["sinks"] or 0) / n
     previous = None
-    for i in range(1, max_iter + 1):
-        if salted:
-            copies = ranks.select(
-                F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "rank"
-            )
-            flows = routes.join(copies, ["src", "salt"])
-        else:
-            flows = routes.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+    for i in itertools.count(1):
+        copies = ranks.select(
+            F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "rank"
+        )
+        flows = routes.join(copies, ["src", "salt"])
         contrib = flows.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         value = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))

@@ -147,14 +147,14 @@ def extraction_yield_per_document(model_answers: DataFrame) -> DataFrame:
 
 
 def entity_mentions_by_month(current: DataFrame) -> DataFrame:
-    """Per entity and calendar month of ``answered_at`` (session time zone),
+    """Per entity and calendar month of ``answered_at`` (UTC),
     the documents whose current answer names it as subject or object.
 
     A document is counted once per entity however many of its triples name
     it: the (document, entity) pairs are made distinct first, so a hub named
     on a third of all lines still reaches the count as partial sums.
     """
-    months = current.select("fetch_id", F.trunc("answered_at", "month").alias("month"))
+    months = current.select("fetch_id", F.trunc(F.to_utc_timestamp("answered_at", F.current_timezone()), "month").alias("month"))
     named = triples_of(current).select("fetch_id", F.explode(F.array("src", "dst")).alias("id")).distinct()
     return named.join(months, "fetch_id").groupBy("id", "month").agg(F.count(F.lit(1)).alias("documents"))
 

@@ -198,9 +198,7 @@ def load_knowledge_graph_entities(spark: SparkSession, base_dir: str, store_path
 
     entities = read_table(spark, base_dir, "kg_entities")
     path = store_path or work_path(spark, "graph_store")
-    store = GraphStore(spark, path)
-    if not store.exists():
-        entities.select("name", "loaded_at").write.mode("overwrite").parquet(store.vertices_path)
+    store = GraphStore(spark, path).initialize(entities, read_table(spark, base_dir, "kg_relations"))
     triples = new_triples(spark, base_dir)
     store.missing_vertices(triples).select("name", F.current_timestamp().alias("loaded_at")).write.mode(
         "append"

@@ -33,12 +33,17 @@ class GraphStore:
         self.edges_path = f"{self.path}/edges"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.vertices_path) and path_exists(self.spark, self.edges_path)
+        return self._finished(self.vertices_path) and self._finished(self.edges_path)
+
+    def _finished(self, path: str) -> bool:
+        """Whether a write of the table has ended; Spark marks it then."""
+        return path_exists(self.spark, f"{path}/_SUCCESS")
 
     def initialize(self, entities: DataFrame, relations: DataFrame) -> "GraphStore":
-        """Create the store from an existing graph, unless it already exists."""
-        if not self.exists():
+        """Create the tables from an existing graph; one that is complete stays."""
+        if not self._finished(self.vertices_path):
             entities.select("name", "loaded_at").write.mode("overwrite").parquet(self.vertices_path)
+        if not self._finished(self.edges_path):
             relations.select(*EDGE_KEY, "loaded_at").write.mode("overwrite").parquet(self.edges_path)
         return self
 

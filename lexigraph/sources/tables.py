@@ -29,16 +29,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str | None = None, schema: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files as a stream, files in arrival order.
 
     With ``name`` only files named ``<name>*.parquet`` are read (for instance
     ``model_answers.parquet`` or ``model_answers-0001.parquet``), so a folder
-    holding several tables can feed one stream per table.
+    holding several tables can feed one stream per table.  A table stored as a
+    folder of that name, as Spark writes it, is read from there.
     """
     reader = spark.readStream.schema(schema or SCHEMAS[name])
-    if name is not None:
+    if name is not None and _is_folder(spark, table := f"{folder.rstrip('/')}/{name}.parquet"):
+        folder = table
+    elif name is not None:
         reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -6,7 +6,7 @@ import pytest
 
 import os
 
-from conftest import assert_same_rows, duck_over
+from sql_checks import assert_same_rows, duck_over
 from lexigraph.plans import answers as AJ
 from lexigraph.plans import documents as DJ
 from lexigraph.plans import graph as GJ
