@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm import hashing
 
-SAMPLE_DOCUMENTS = 4_000
+SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 20_000
 THRESHOLD = 0.3
 #: Words of one chain; a longer document is several chains.
@@ -132,19 +132,22 @@ def _markers(kinds: np.ndarray, owner: np.ndarray, toxic: np.ndarray, share: flo
     """Features whose documents are toxic too often to be chance (Chernoff's bound,
     over all features), and which of them mean toxic: nine in ten of their
     documents are, at the true share of toxic documents."""
-    order = np.argsort(kinds.ravel(), kind="stable")
-    feature, document = kinds.ravel()[order], np.tile(owner, len(kinds))[order]
-    new = np.ones(len(feature), bool)
-    new[1:] = (feature[1:] != feature[:-1]) | (document[1:] != document[:-1])
-    feature, document = feature[new], document[new]
-    at = np.flatnonzero(np.append(True, feature[1:] != feature[:-1]))
-    n, bad = np.diff(np.append(at, len(feature))), np.add.reduceat(toxic[document].astype(float), at)
-    own, base = np.clip(bad / n, 1e-12, 1 - 1e-12), toxic.mean()
+    found, base = [], toxic.mean()
+    for kind in kinds:  # one after another, for the driver's memory
+        order = np.argsort(kind, kind="stable")
+        feature, document = kind[order], owner[order]
+        new = np.ones(len(feature), bool)
+        new[1:] = (feature[1:] != feature[:-1]) | (document[1:] != document[:-1])
+        feature, document = feature[new], document[new]
+        at = np.flatnonzero(np.append(True, feature[1:] != feature[:-1]))
+        found.append((feature[at], np.diff(np.append(at, len(feature))), np.add.reduceat(toxic[document].astype(float), at)))
+    feature, n, bad = (np.concatenate(x) for x in zip(*found, strict=True))
+    own = np.clip(bad / n, 1e-12, 1 - 1e-12)
     surprise = n * (own * np.log(own / base) + (1 - own) * np.log((1 - own) / (1 - base)))
-    sure = (own > base) & (surprise > np.log(len(at)) + 2)
+    sure = (own > base) & (surprise > np.log(len(feature)) + 2)
     clean = (n - bad) * (1 - share) / (1 - base)
     bad = bad * share / base
-    return feature[at][sure], (bad > 9 * clean)[sure]
+    return feature[sure], (bad > 9 * clean)[sure]
 
 
 def _unlike(words: np.ndarray, owner: np.ndarray, documents: int) -> np.ndarray:
