@@ -86,10 +86,11 @@ def test_repeated_lines_go(docs, rows, empty):
     for doc, text, *_ in rows:
         lines = (text or "").split("\n")
         bare, gone = [x.strip(" \t\r") for x in lines], set()
-        for i in range(len(lines) - 2):
-            key = tuple(bare[i : i + 3])
-            if any(key) and key in seen:
-                gone |= {i, i + 1, i + 2}
+        windows = [(i, n) for n in (1, 2, 3) for i in range(len(lines) - n + 1) if n == 3 or len(" ".join(lines[i : i + n]).split()) >= 50]
+        keys = [(range(i, i + n), tuple(bare[i : i + n])) for i, n in windows]
+        keys += [(range(len(lines)), ("whole text", bare))] if len(lines) < 3 else []
+        for places, key in [(p, str(k)) for p, k in keys if any(bare[i] for i in p)]:
+            gone |= set(places) if key in seen else set()
             seen.add(key)
         assert got[doc].n_removed == len(gone)
         assert got[doc].text == (text if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
@@ -97,6 +98,14 @@ def test_repeated_lines_go(docs, rows, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_and_short_copies_go(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    half, rest = passage[: passage.index(" word30")], passage[passage.index("word30") :]
+    texts = ["start\n" + passage, passage + "\nother end", f"{half}\n{rest}\nx\ny", f"a\n{half}\n{rest}", "short note", "short note", "short note\nand more", f"new\n{half}"]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(texts)) | {1: "other end", 3: "a", 5: ""}
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_near_copies_are_grouped(docs, rows, empty, words, percent):
     sets = {}
