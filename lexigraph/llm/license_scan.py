@@ -4,11 +4,14 @@ Every rolling group of three words of a document is looked up among the groups o
 the templates.  A match votes for its diagonal: the word of the document at which
 the template would start.  Neighbouring diagonals, which inserted or missing words
 set apart, are merged.  A span counts if enough of the template stands in it and it is
-not much longer than the template.
+not much longer than the template.  Related licences share a template; the words that
+set them apart are looked up in the same way and complete the label.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,16 +30,28 @@ PHRASES = {
 #: Opening passages of common licence texts and notices.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction": "mit",
-    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License": "apache-2",
+    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License": "apache",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl",
-    "This work is licensed under the GNU General Public License, version 3": "gpl-3",
+    "This work is licensed under the GNU General Public License, version 3": "gpl",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
 }
 
+#: Conditions that may follow "Creative Commons Attribution", and how they are spelled.
+CONDITIONS = {
+    "-nc": ("noncommercial", "non commercial"),
+    "-nd": ("noderivatives", "noderivs", "no derivatives", "no derivs"),
+    "-sa": ("sharealike", "share alike"),
+}
+#: Names that differ from a template's in one more word.
+NAMES = {"gnu lesser general": "lgpl", "gnu library general": "lgpl", "gnu affero general": "agpl"}
+#: Licences whose label ends in the version.
+VERSIONED = ("apache", "gpl", "mpl")
+#: What can complete a label: another name, or endings in this order.
+TRAITS = ["lgpl", "agpl", "-nc", "-nd", "-sa", "-1", "-2", "-3"]
+
 
 def words_of(text: Column) -> Column:
     """Runs of letters, digits and non-ASCII characters, with A-Z lowered."""
@@ -51,13 +66,44 @@ def _grams(words: Column) -> Column:
     return F.when(last >= 1, each).otherwise(F.array().cast("array<bigint>"))
 
 
+def _marks(label: str) -> list[tuple[str, str, str, int]]:
+    """Three-word phrases that set licences of a template apart: the phrase, its trait, the
+    template's word near which it stands, and its votes.  An added word parts the groups
+    around it, so its phrase votes for them."""
+    marks = []
+    if label == "cc-by":
+        spelled = [s for spellings in CONDITIONS.values() for s in spellings]
+        for trait, spellings in CONDITIONS.items():
+            before = ["commons attribution", *(f"attribution {s}" for s in spelled if s not in spellings)]
+            phrases = {" ".join(f"{b} {s}".split()[-GRAM_WORDS:]) for b in before for s in spellings}
+            marks += [(phrase, trait, "attribution", GRAM_WORDS - 1) for phrase in sorted(phrases)]
+    if label == "gpl":
+        marks += [(phrase, trait, "gnu", GRAM_WORDS - 1) for phrase, trait in NAMES.items()]
+    if label in VERSIONED:
+        marks += [(f"license {v} {n}", f"-{n}", "license", 0) for v in ("v", "version") for n in (1, 2, 3)]
+    return marks
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     """A row for each word group of each template; as many as the constants above have."""
-    rows = [(k, text, label, text in PHRASES) for k, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])]
-    table = spark.createDataFrame(rows, "template int, text string, label string, phrase boolean").withColumn("words", words_of(F.col("text")))
-    grams = table.select("template", "label", "phrase", (F.size("words") - GRAM_WORDS + 1).alias("grams"), F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
+    rows = []
+    for k, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+        words = re.findall("[a-z0-9]+", text.lower())
+        template = (k, label, text in PHRASES, len(words) - GRAM_WORDS + 1)
+        rows += [(*template, place, words[place : place + GRAM_WORDS], 1, 0) for place in range(template[-1])]
+        if text in NOTICES:
+            rows += [(*template, words.index(near), phrase.split(), votes, 1 << TRAITS.index(trait)) for phrase, trait, near, votes in _marks(label)]
     # One more row lets the first entry of every document through, so that none is lost.
-    return grams.unionAll(spark.createDataFrame([(-1, None, False, 0, 0, None)], grams.schema).withColumn("gram", F.lit(0).cast("long")))
+    rows.append((-1, None, False, 0, 0, None, 0, 0))
+    table = spark.createDataFrame(rows, "template int, label string, phrase boolean, grams int, place int, words array<string>, weight int, traits int")
+    return table.withColumn("gram", F.when(F.col("words").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("words"))).drop("words")
+
+
+def _label() -> Column:
+    """A span's label, completed by the traits found in it."""
+    has = lambda trait: F.col("traits").bitwiseAND(1 << TRAITS.index(trait)) != 0
+    name = F.coalesce(*(F.when(has(t), F.lit(t)) for t in TRAITS if t[0] != "-"), F.col("label"))
+    return F.concat(name, *(F.when(has(t), F.lit(t)).otherwise("") for t in TRAITS if t[0] == "-"))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -78,15 +124,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     row = ["doc_id", "digest", "n_words"]
     template = ["template", "label", "phrase", "grams"]
     lines = votes.groupBy(*row, *template, (F.col("at") - 1 - F.col("place")).cast("long").alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
+        F.sum("weight").alias("votes"), F.bit_or("traits").alias("traits"), F.min("at").alias("first"), F.max("at").alias("last")
     )
     order = Window.partitionBy(*row, "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT_WORDS)
     merged = lines.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("new").over(order))
-    spans = merged.groupBy(*row, *template, "span").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("diagonal"), F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = merged.groupBy(*row, *template, "span").agg(F.sum("votes").alias("votes"), F.bit_or("traits").alias("traits"), F.min("diagonal").alias("diagonal"), F.min("first").alias("first"), F.max("last").alias("last"))
     share = F.least(F.col("votes") / F.col("grams"), F.lit(1.0))
     short = F.col("last") - F.col("first") < F.col("grams") + 2 * DRIFT_WORDS
-    spans = spans.withColumn("share", F.when(short & (F.col("template") >= 0), share))
+    spans = spans.withColumn("share", F.when(short & (F.col("template") >= 0), share)).withColumn("label", _label())
     base = F.col("phrase") & (F.col("votes") == F.col("grams"))
     found = base | (~F.col("phrase") & (F.col("share") >= LEAST_SHARE))
     listed = lambda which: F.concat_ws(",", F.array_sort(F.collect_set(F.when(which, F.col("label")))))

@@ -152,6 +152,30 @@ def test_a_changed_notice_is_still_found(spark):
     assert license_scan.find_licenses(spark.createDataFrame([(1, notice)], "doc_id long, text string")).first().labels == "gpl"
 
 
+def test_related_licences_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} License"
+    gnu = "This work is licensed under the GNU {}General Public License, version {}"
+    notices = {
+        commons.format(" 4.0 International"): "cc-by",
+        commons.format(" 3.0 Unported"): "cc-by",
+        commons.format("-ShareAlike 4.0 International"): "cc-by-sa",
+        commons.format("-NonCommercial 4.0 International"): "cc-by-nc",
+        commons.format("-NoDerivatives 4.0 International"): "cc-by-nd",
+        commons.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa",
+        commons.format("-NonCommercial-NoDerivs 3.0 Unported"): "cc-by-nc-nd",
+        commons.format("-Non-Commercial-Share Alike 3.0 Unported"): "cc-by-nc-sa",
+        commons.format("-Non-Commercial-No Derivatives 4.0 International"): "cc-by-nc-nd",
+        gnu.format("", 3): "gpl-3",
+        gnu.format("", 2): "gpl-2",
+        gnu.format("Lesser ", 3): "lgpl-3",
+        gnu.format("Affero ", 3): "agpl-3",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License": "apache-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+    }
+    got = license_scan.find_licenses(spark.createDataFrame([(n, f"Some words before. {n}. And more words after it.") for n in notices], "doc_id string, text string"))
+    assert {r.doc_id: r.labels for r in got.collect()} == notices
+
+
 def test_shards_are_even(docs, rows, empty, tmp_path):
     got = sharding.shard_by_size(docs, str(tmp_path / "map"), shards=3).collect()
     assert len(got) == len(rows) + 1
