@@ -1,14 +1,12 @@
 """Remove byte strings that an earlier document already has.
 
-Suffixes are ranked by prefix doubling, cut short at the length that matters.
-A rank is a hash that equal prefixes share.  Round one ranks suffixes by half
-the length, at positions chosen by the text itself (the least hash of each
-stretch), so that equal strings choose equal positions and none is missed.
-A suffix whose rank no other document has is unique and drops out.  Round two
-joins the ranks that follow one another at growing offsets into ranks of longer
-runs; a run that an earlier document has settles all strings inside it.  Round
-three ranks what is left by the full length, as the pair of a position's rank and
-the rank half a length on.  Only the surviving positions move in each round.
+Strings are compared by hashes, in three rounds from few positions to many.  Round
+one hashes half the length, at positions chosen by the text itself (the least hash
+of each stretch), so that equal strings choose equal positions and none is missed.
+A position whose hash no other document has drops out.  Round two hashes longer runs,
+from one surviving position to the end of a later one; a run that an earlier
+document has settles all strings inside it.  Round three hashes the full length at
+every position near a surviving one that is not settled yet.
 """
 
 from __future__ import annotations
@@ -45,7 +43,7 @@ def _owners(offsets: np.ndarray) -> np.ndarray:
 
 
 def _chosen(half: int, length: int):
-    """Round one: ranks of ``half`` bytes at the least hash of each full-length string."""
+    """Round one: hashes of ``half`` bytes at the least hash of each full-length string."""
     width = length - half + 1
 
     def runs(data, offsets, lists):
@@ -111,8 +109,8 @@ def _marked(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _strings(half: int, length: int, share: int):
-    """Round three: full-length ranks of the positions that are not settled yet,
-    of which each pass takes the ranks of one share."""
+    """Round three: full-length hashes of the positions that are not settled yet,
+    of which each pass takes the hashes of one share."""
 
     def runs(data, offsets, lists):
         row, pos = repeats.list_values(lists[0])
