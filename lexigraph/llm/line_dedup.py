@@ -2,10 +2,10 @@
 
 A run repeats if it has RUN_LINES lines, or fewer that hold LONG_WORDS words
 together, so that a passage counts however it is broken into lines.  A text of fewer
-lines also repeats as a whole.  Winnowing picks fingerprints: the least line hash of
-every such window.  Two equal runs pick the same line, so every repeat shares a
-fingerprint.  The windows on repeated fingerprints are compared; neighbouring windows
-that repeat merge into one run.  The first place of a run keeps it.
+lines also repeats as a whole.  All such windows are grouped by hashes of their lines.
+Before that, windows whose least line hash no other window has are left out, since
+equal windows share it.  Neighbouring windows that repeat merge into one run.  The
+first place of a run keeps it.
 """
 
 from __future__ import annotations
