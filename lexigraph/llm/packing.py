@@ -1,7 +1,8 @@
 """Pack tokenised documents into training sequences by the sum-of-squares rule.
 
-Each document goes where the squared counts of open sequences for each number of
-free places become smallest.  This keeps a mix of gaps open, so that later
+A document opens a new sequence only if it fits into no open one.  Among those it goes
+where the squared counts of open sequences for each number of free places become
+smallest.  This keeps a mix of gaps open, so that later
 documents find a place that they fill.  Documents are dealt into groups of bounded
 size that are packed side by side; a group leaves a few sequences unfilled.
 """
@@ -105,7 +106,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         change[0] -= 2 * open_with[0] + 1
         change[open_with[size:] == 0] = np.iinfo(np.int64).max
         gap = int(change.argmin()) + size
-        if open_with[gap] and change[gap - size] <= 2 * open_with[capacity - size] + 1:
+        if open_with[gap]:
             at = members[gap].pop()
             open_with[gap] -= 1
         else:

@@ -208,6 +208,11 @@ def test_sequences_are_packed_without_gaps(docs, rows, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_no_sequence_is_opened_while_one_has_room():
+    sequence, _ = packing.sum_of_squares(np.array([4, 9, 5]), 10)
+    assert sequence[0] == sequence[2] and len(set(sequence)) == 2
+
+
 def test_fingerprints_estimate_similarity(docs, rows, empty):
     got = by_id(fingerprints.fingerprint_edits(docs))
     assert set(got) == {r[0] for r in rows}
