@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexigraph.llm.repeats import bucket_bits, stored
 
 SAMPLES = 32
-#: Samples that one row of the table of draws holds.  Java compiles only short methods,
+#: Samples that one row computes.  Java compiles only short methods,
 #: so the code that Spark generates for a row must stay short.
 ROW_SAMPLES = 4
 WORD_CLASSES = 1 << 16
@@ -35,19 +35,17 @@ def _uniform(seed: Column) -> Column:
 
 
 def _draws(spark: SparkSession, samples: int) -> DataFrame:
-    """For each class and sample: gamma(2, 1) ``r``, log of gamma(2, 1) ``c``, uniform ``b``;
-    ROW_SAMPLES of them in each row, which ``part`` numbers."""
-    columns = []
-    for k in range(ROW_SAMPLES):
-        seed = [(F.col("part") * ROW_SAMPLES + k) * 5 + i for i in range(5)]
-        columns += [
-            (-F.log(_uniform(seed[0]) * _uniform(seed[1]))).alias(f"r{k}"),
-            F.log(-F.log(_uniform(seed[2]) * _uniform(seed[3]))).alias(f"c{k}"),
-            _uniform(seed[4]).alias(f"b{k}"),
-        ]
+    """For each class, one array ``draws`` with three numbers for each sample:
+    gamma(2, 1), the log of another gamma(2, 1), and uniform."""
+    seed = lambda k, i: k * 5 + i
+    sample = lambda k: F.array(
+        -F.log(_uniform(seed(k, 0)) * _uniform(seed(k, 1))),
+        F.log(-F.log(_uniform(seed(k, 2)) * _uniform(seed(k, 3)))),
+        _uniform(seed(k, 4)),
+    )
     classes = spark.range(WORD_CLASSES + 1).select(F.col("id").cast("int").alias("class"))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(samples // ROW_SAMPLES - 1)))
-    return classes.select("class", parts.alias("part")).select("class", "part", *columns)
+    draws = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(samples - 1)), sample))
+    return classes.select("class", draws.cast("array<float>").alias("draws"))
 
 
 def _signatures(texts: DataFrame, keys: list[str], samples: int) -> DataFrame:
@@ -57,9 +55,10 @@ def _signatures(texts: DataFrame, keys: list[str], samples: int) -> DataFrame:
     of_word = F.when(F.col("word") == "", NO_WORD).otherwise(F.pmod(F.xxhash64("word"), F.lit(WORD_CLASSES))).cast("int")
     bags = texts.select(*keys, F.explode(words).alias("word")).groupBy(*keys, of_word.alias("class")).count()
     drawn = bags.select(*keys, "class", F.log("count").alias("weight")).join(F.broadcast(_draws(texts.sparkSession, samples)), "class")
+    drawn = drawn.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(samples // ROW_SAMPLES - 1))))
     least = []
     for k in range(ROW_SAMPLES):
-        r, c, b = F.col(f"r{k}"), F.col(f"c{k}"), F.col(f"b{k}")
+        r, c, b = (F.get("draws", (F.col("part") * ROW_SAMPLES + k) * 3 + i) for i in range(3))
         least.append(F.min(c - r * (F.floor(F.col("weight") / r + b) - b + 1)).alias(f"s{k}"))
     return drawn.groupBy(*keys, "part").agg(*least).select(*keys, "part", F.array(*(F.col(f"s{k}") for k in range(ROW_SAMPLES))).alias("signature"))
 
@@ -84,7 +83,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     heads = docs.groupBy("stretch").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("stretch")
     follows = F.coalesce(F.lead("first").over(order), F.first("first").over(order))
-    guests = heads.select(F.col("stretch").alias("host"), follows.alias("doc_id"))
+    guests = stored(heads.select(F.col("stretch").alias("host"), follows.alias("doc_id")), "guests")
     guests = docs.drop("stretch").join(guests, "doc_id").select(F.col("host").alias("stretch"), F.lit(True).alias("guest"), "doc_id", "text")
     return docs.unionAll(guests)
 
