@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ PERCENT = 80
 #: Counters of n-gram frequency; n-grams that share one are as rare as their sum.
 COUNTER_BITS = 22
 COUNTER_PARTS = 64
+#: How many tables of counts one task adds up.
+FAN_IN = 64
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +69,7 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     part of the n-gram counts of one task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "size", "digest", "sketch", "part", "counts"]
+        names = ["doc_id", "size", "digest", "sketch", "part", "source", "counts"]
         counts = np.zeros(1 << COUNTER_BITS, np.int32)
         for batch in batches:
             for lo, hi, _, data, offsets in hashing.chunks(pa.array(np.arange(len(batch))), batch.column(1)):
@@ -74,26 +77,44 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                 counts += np.bincount((grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts)).astype(np.int32)
                 n = hi - lo
                 columns = [np.bincount(owner, minlength=n), _digests(owner, grams, n), _sketches(owner, grams, n)[:, 0]]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, n), *map(pa.array, columns), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, n), *map(pa.array, columns), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
         parts = [p.tobytes() for p in np.split(counts, COUNTER_PARTS)]
         none = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names)
+        source = pa.array([TaskContext.get().partitionId()] * len(parts), pa.int32())
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(len(parts)), pa.int32()), source, pa.array(parts, pa.binary())], names)
 
-    return docs.mapInArrow(describe, "doc_id long, size long, digest long, sketch long, part int, counts binary")
+    return docs.mapInArrow(describe, "doc_id long, size long, digest long, sketch long, part int, source int, counts binary")
 
 
 def _frequencies(described: DataFrame) -> np.ndarray:
-    """The counts of all tasks, added up: an array of fixed size."""
+    """How frequent the n-grams of each counter are, in steps of an eighth of a power of
+    two: one byte for each.  Counts of all tasks are added up FAN_IN at a time."""
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b, np.int32).astype(np.int64) for b in table.column("counts").to_pylist())
+        total = np.zeros((1 << COUNTER_BITS) // COUNTER_PARTS, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.int32)
         total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        return table.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()], pa.binary()))
 
-    parts = described.where("part is not null").select("part", "counts").groupBy("part").applyInArrow(add, "part int, counts binary")
-    found = dict(parts.collect())
-    empty = bytes(4 << COUNTER_BITS - 6)
-    return np.frombuffer(b"".join(found.get(p, empty) for p in range(COUNTER_PARTS)), np.int32)
+    parts = described.where("part is not null").select("part", "source", "counts")
+    sources = (parts.agg(F.max("source")).first()[0] or 0) + 1
+    while True:
+        parts = parts.withColumn("source", F.floor(F.col("source") / FAN_IN).cast("int"))
+        parts = parts.groupBy("part", "source").applyInArrow(add, "part int, source int, counts binary")
+        sources = -(-sources // FAN_IN)
+        if sources == 1:
+            break
+    steps = parts.mapInArrow(_steps, "part int, steps binary")
+    found = dict(steps.collect())
+    empty = bytes((1 << COUNTER_BITS) // COUNTER_PARTS)
+    return np.frombuffer(b"".join(found.get(p, empty) for p in range(COUNTER_PARTS)), np.uint8)
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        steps = [np.round(8 * np.log2(np.frombuffer(c.as_buffer(), np.int32) + 1.0)).astype(np.uint8).tobytes() for c in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(steps, pa.binary())], ["part", "steps"])
 
 
 _POSTING = [("gram", np.uint64), ("digest", np.int64), ("doc", np.int64), ("size", np.int32), ("place", np.int32), ("left", np.int64), ("right", np.int64)]
@@ -112,10 +133,9 @@ def _distinct_lists(columns: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarra
     return columns, np.append(same, False) | np.append(False, same)
 
 
-def _postings(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
+def _postings(docs: DataFrame, counts: Broadcast, words: int, percent: int) -> DataFrame:
     """Prefix n-grams that several different sets have: n-gram, document, size of its
     set, place of the n-gram in it, and its sketch."""
-    counts = docs.sparkSession.sparkContext.broadcast(frequencies)
     bits = repeats.bucket_bits(docs)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +230,9 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     described = repeats.stored(_described(docs, words), "described_sets")
-    postings = repeats.stored(_postings(known, _frequencies(described), words, percent), "postings")
+    counts = docs.sparkSession.sparkContext.broadcast(_frequencies(described))
+    postings = repeats.stored(_postings(known, counts, words, percent), "postings")
+    counts.destroy()
 
     members = ("place", "doc", "size", "left", "right")
     typical = postings.groupBy("gram").agg(F.min(F.struct(*members)).alias("m")).select("gram", "m.*")
