@@ -169,10 +169,13 @@ def fit(pages: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learned(pages: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weights fitted on LABELLED_PAGES pages that name one article, by hash of their text."""
+    """Weights fitted on LABELLED_PAGES different pages that name one article: those
+    with the least hashes of their text, found first so that no other page is sent."""
     articles = F.size(F.split(F.lower("html"), "<article[ >]")) == 2
-    chosen = pages.where((F.length("html") <= LABELLED_CHARS) & articles).select("html")
-    return fit([row["html"] for row in chosen.orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES).collect()])
+    labelled = pages.where((F.length("html") <= LABELLED_CHARS) & articles).select("html", F.xxhash64("html").alias("hash"))
+    least = [row["hash"] for row in labelled.select("hash").distinct().orderBy("hash").limit(LABELLED_PAGES).collect()]
+    chosen = labelled.where(F.col("hash").isin(least)).groupBy("hash").agg(F.min("html").alias("html"))
+    return fit([row["html"] for row in chosen.orderBy("hash").collect()])
 
 
 def main_texts(pages: list[str], weights: np.ndarray, pairs: np.ndarray) -> list[str]:
