@@ -23,7 +23,16 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 MULTIPLIER = 0x9E3779B97F4A7C15
-_POWERS: dict[str, np.ndarray] = {}
+
+
+class Scratch(dict):
+    """A cache that stays behind when a function that uses it is sent to other processes."""
+
+    def __reduce__(self):
+        return Scratch, ()
+
+
+_POWERS = Scratch()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
