@@ -47,10 +47,9 @@ def _own_failures() -> Column:
 def copies(docs: DataFrame) -> DataFrame:
     """``doc_id`` of each document whose text also has a smaller doc_id."""
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    counts = hashed.groupBy("hash").count()
     texts = hashed.groupBy("hash", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = texts.where("first < last").select("hash", F.col("text").alias("same"), "first")
-    later, earlier = spread(hashed, repeated, ["hash"], ["doc_id"], counts)
+    later, earlier = spread(hashed, repeated, ["hash"], ["doc_id"])
     later, earlier = later.alias("later"), earlier.alias("earlier")
     same = "later.hash = earlier.hash and later.salt = earlier.salt and later.text = earlier.same and earlier.first < later.doc_id"
     return later.join(earlier, F.expr(same), "left_semi").select("doc_id")
