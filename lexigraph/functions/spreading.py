@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Keys are counted in this many groups, by hash.
+GROUPS = 1 << 16
 
-def spread(many: DataFrame, one: DataFrame, on: list[str], by: list[str], counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+
+def spread(many: DataFrame, one: DataFrame, on: list[str], by: list[str]) -> tuple[DataFrame, DataFrame]:
     """Both tables with a column ``salt``, to be joined on ``[*on, "salt"]``.
 
-    A key is frequent if ``many`` has more of its rows than an even share of one
-    shuffle partition.  So there are fewer frequent keys than partitions, and their
-    list can be broadcast.  The rows of such a key are dealt over salts by the hash of
-    their columns ``by``; the rows of ``one`` with that key are copied to each salt.
-    All other rows have salt 0.  Inner joins and those that keep rows of ``many``
-    (left, semi, anti) give what they give on ``on`` alone.
+    The rows of ``many`` are counted by groups of keys, so the counts have a fixed size.
+    A group with more rows than an even share of one shuffle partition is dealt over
+    salts by the hash of the columns ``by``, and the rows of ``one`` in that group are
+    copied to each salt.  All other rows have salt 0.  Inner joins and those that keep
+    rows of ``many`` (left, semi, anti) give what they give on ``on`` alone.
 
-    ``counts`` (the columns ``on`` and ``count``) saves a pass over ``many``.
+    ``many`` is read twice, so store it first if it is costly to compute.
     """
     spark = many.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (many.groupBy(*on).count() if counts is None else counts).where(" and ".join(f"`{c}` is not null" for c in on))
-    total = F.sum("count").alias("total")
-    share = max(1, -(-(counts.agg(total).first()["total"] or 0) // partitions))
-    frequent = counts.where(F.col("count") > share).select(*on, F.ceil(F.col("count") / share).cast("int").alias("salts"))
-    frequent = F.broadcast(spark.createDataFrame(frequent.collect(), frequent.schema))
+    group = F.pmod(F.xxhash64(*on), F.lit(GROUPS)).cast("int").alias("key_group")
+    counts = many.groupBy(group).count().collect()
+    share = max(1, -(-sum(row["count"] for row in counts) // partitions))
+    large = [(row["key_group"], -(-row["count"] // share)) for row in counts if row["count"] > share]
+    large = F.broadcast(spark.createDataFrame(large, "key_group int, salts int"))
     salts = F.coalesce("salts", F.lit(1))
-    many = many.join(frequent, on, "left").withColumn("salt", F.pmod(F.xxhash64(*by), salts).cast("int")).drop("salts")
-    one = one.join(frequent, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
-    return many, one
+    many = many.withColumn("key_group", group).join(large, "key_group", "left")
+    one = one.withColumn("key_group", group).join(large, "key_group", "left")
+    return (
+        many.withColumn("salt", F.pmod(F.xxhash64(*by), salts).cast("int")).drop("key_group", "salts"),
+        one.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("key_group", "salts"),
+    )

@@ -18,6 +18,8 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.functions.spreading import spread
+from lexigraph.functions.text import WHITESPACE_CLASS
 from lexigraph.session import cut_lineage
 
 EDGE_KEY = ["src", "relation", "dst"]
@@ -150,13 +152,15 @@ def relation_conflicts(edges: DataFrame, opposites=OPPOSITE_RELATIONS) -> DataFr
     return both.select("src", "dst", "relation_a", "relation_b")
 
 
-def entity_case_variants(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Vertices whose variant key (lowercased; runs of white space, '_' and
-    '-' made one '_'; outer '_' removed) is shared with another vertex."""
-    from lexigraph.functions.text import WHITESPACE_CLASS
+def variant_key(name: str = "id"):
+    """Names are variants of one another if this is equal: the lowercased name with runs
+    of white space, '_' and '-' made one '_' and outer '_' removed."""
+    return F.btrim(F.regexp_replace(F.lower(name), f"[{WHITESPACE_CLASS}_\\-]+", "_"), F.lit("_"))
+
 
-    key = F.btrim(F.regexp_replace(F.lower("id"), f"[{WHITESPACE_CLASS}_\\-]+", "_"), F.lit("_"))
-    keyed = vertices.select(F.col("id").alias("name"), key.alias("variant_key"))
+def entity_case_variants(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Vertices that share their variant key with another vertex."""
+    keyed = vertices.select(F.col("id").alias("name"), variant_key().alias("variant_key"))
     shared = keyed.groupBy("variant_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     candidates = keyed.join(shared.select("variant_key"), "variant_key")
     touches = edges.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("name"))
@@ -165,6 +169,31 @@ def entity_case_variants(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return out.select("variant_key", "name", F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"))
 
 
+def entity_names(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, entity`` for every vertex: the name of the entity that its variants form.
+
+    That is the variant with most edge ends, ties to the smallest name by code point.
+    """
+    degrees = entity_degree(vertices, edges)
+    keyed = degrees.select("id", variant_key().alias("key"), (F.col("in_degree") + F.col("out_degree")).alias("degree"))
+    named = keyed.groupBy("key").agg(F.min(F.struct(-F.col("degree"), "id"))["id"].alias("entity"))
+    keyed, named = spread(keyed, named, ["key"], ["id"])
+    return keyed.join(named, ["key", "salt"]).select("id", "entity")
+
+
+def merge_variants(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct edges between entities, with ``merged_edges``: how many became each.
+
+    ``names`` maps vertices to entities (``entity_names``).  Only renamed vertices are
+    looked up; relations and self-loops stay.
+    """
+    renamed = cut_lineage(names.where("id <> entity"))
+    for end, others in (("src", ["relation", "dst"]), ("dst", ["relation", "src"])):
+        edges, found = spread(edges.select(*EDGE_KEY), renamed.select(F.col("id").alias(end), "entity"), [end], others)
+        edges = edges.join(found, [end, "salt"], "left").withColumn(end, F.coalesce("entity", end))
+    return edges.groupBy(*EDGE_KEY).agg(F.count(F.lit(1)).alias("merged_edges"))
+
+
 def top_connected(edges: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` edge ends with most distinct edges (ties by id), ranked."""
     deg = entity_degree(graph_vertices(None, edges), edges).withColumn(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import answers as A
 from lexigraph.operators import extract as X
+from lexigraph.operators import graph as G
 from lexigraph.operators import inference as I
 from lexigraph.operators import triples as T
 from lexigraph.operators.crawl import distinct_fetches
+from lexigraph.operators.grounding import ground_triples, stated_mentions
 from lexigraph.plans.records import records as records_job
-from lexigraph.session import work_path
+from lexigraph.session import cut_lineage, work_path
 from lexigraph.sinks import files
 from lexigraph.sources.tables import read_table
 
@@ -106,6 +108,27 @@ def source_concept_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.filter((F.col("wiki_documents") > 0) & (F.col("investopedia_documents") > 0))
 
 
+def entity_mentions_in_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which known concepts each page's text names, and whether its answer states them too."""
+    triples = cut_lineage(T.answers_to_triples(read_table(spark, base_dir, "model_answers")))
+    edges = G.graph_edges(read_table(spark, base_dir, "kg_relations"), triples)
+    vertices = G.graph_vertices(read_table(spark, base_dir, "kg_entities"), edges)
+    texts = cut_lineage(corpus(spark, base_dir).select("fetch_id", "text"))
+    return stated_mentions(texts, vertices, triples)
+
+
+def triple_grounding(spark: SparkSession, base_dir: str, ungrounded_path: str | None = None) -> DataFrame:
+    """Every parsed triple, with whether its page's text names its subject and object.
+
+    Triples with an end missing from the text, likely inventions of the model, are also
+    written to ``ungrounded_path`` (a new folder).
+    """
+    triples = T.answers_to_triples(read_table(spark, base_dir, "model_answers")).drop("answer_id")
+    checked = cut_lineage(ground_triples(triples, corpus(spark, base_dir)))
+    checked.where("not (subject_in_text and object_in_text)").write.parquet(ungrounded_path or work_path(spark, "ungrounded_triples"))
+    return checked
+
+
 def relation_type_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each site rule feeds into the graph: per site of the source page
     and relation type, the triples and distinct documents stating it.

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as G
+from lexigraph.operators.history import edge_history
 from lexigraph.operators.triples import answers_to_triples as triples_from_answers
-from lexigraph.plans.answers import CURRENT_TRIPLES_CTE
+from lexigraph.plans.answers import BLOCKS, CURRENT_TRIPLES_CTE
+from lexigraph.session import cut_lineage, work_path
+from lexigraph.sinks.graph_export import export_graph, read_exported_edges
 from lexigraph.sources.tables import read_table
 
 
@@ -24,8 +27,6 @@ def merged_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 def merged_graph(spark: SparkSession, base_dir: str):
     """Vertices and edges of the merged graph; the edges are materialised once
     because every query over both tables reads them twice."""
-    from lexigraph.session import cut_lineage
-
     edges = cut_lineage(merged_edges(spark, base_dir))
     vertices = G.graph_vertices(read_table(spark, base_dir, "kg_entities"), edges)
     return vertices, edges
@@ -81,6 +82,31 @@ def entity_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.entity_case_variants(vertices, edges)
 
 
+def merge_entity_variants(spark: SparkSession, base_dir: str, names_path: str | None = None) -> DataFrame:
+    """The merged graph with one vertex per concept; the stored graph stays as it is.
+
+    Also writes the entity's name for every vertex, unlinked ones included, to
+    ``names_path`` (a new folder), so that other tables can follow.
+    """
+    vertices, edges = merged_graph(spark, base_dir)
+    names_path = names_path or work_path(spark, "entity_names")
+    G.entity_names(vertices, edges).write.parquet(names_path)
+    return G.merge_variants(edges, spark.read.schema("id string, entity string").parquet(names_path))
+
+
+def graph_database_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the merged graph as node and edge files for bulk import into a property-graph
+    database; returns the edges as read back from them."""
+    path = path or work_path(spark, "graph_export")
+    export_graph(*merged_graph(spark, base_dir), path)
+    return read_exported_edges(spark, path)
+
+
+def graph_edge_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods in which some page's latest answered version stated each fact."""
+    return edge_history(read_table(spark, base_dir, "fetched_pages"), read_table(spark, base_dir, "model_answers"))
+
+
 def graph_connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices, edges = merged_graph(spark, base_dir)
     return G.connected_components(vertices, edges)
@@ -256,8 +282,10 @@ reach(seed, id, hops) AS (
   SELECT r.seed, e.dst, r.hops + 1 FROM reach r JOIN edges e ON e.src = r.id WHERE r.hops < 3)
 SELECT seed, id, CAST(min(hops) AS INTEGER) AS hops FROM reach GROUP BY seed, id"""
 
+VARIANT_KEY = "trim(regexp_replace(lower(id), '[\\x{9}\\x{A}\\x{B}\\x{C}\\x{D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}_\\-]+', '_', 'g'), '_')"
+
 ENTITY_CASE_VARIANTS_SQL = f"""WITH {MERGED_GRAPH_CTE},
-k AS (SELECT id AS name, trim(regexp_replace(lower(id), '[\\x{{9}}\\x{{A}}\\x{{B}}\\x{{C}}\\x{{D}}\\x{{1C}}-\\x{{20}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}_\\-]+', '_', 'g'), '_') AS variant_key FROM vertices),
+k AS (SELECT id AS name, {VARIANT_KEY} AS variant_key FROM vertices),
 shared AS (SELECT variant_key FROM k GROUP BY variant_key HAVING count(*) > 1)
 SELECT k.variant_key, k.name, (SELECT count(*) FROM edges WHERE src = k.name OR dst = k.name) AS edges
 FROM k JOIN shared USING (variant_key)"""
@@ -287,6 +315,30 @@ lab(id, component) USING KEY (id) AS (
   GROUP BY n.v HAVING min(l.component) < min(c.component))
 SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM lab"""
 
+MERGE_ENTITY_VARIANTS_SQL = f"""WITH {MERGED_GRAPH_CTE},
+ends AS (SELECT src AS id FROM edges UNION ALL SELECT dst FROM edges),
+degrees AS (SELECT v.id, count(ends.id) AS degree FROM vertices v LEFT JOIN ends ON ends.id = v.id GROUP BY v.id),
+names AS (SELECT id, first_value(id) OVER (PARTITION BY {VARIANT_KEY} ORDER BY degree DESC, id) AS entity FROM degrees)
+SELECT s.entity AS src, relation, d.entity AS dst, count(*) AS merged_edges
+FROM edges JOIN names s ON s.id = edges.src JOIN names d ON d.id = edges.dst GROUP BY ALL"""
+
+GRAPH_EDGE_HISTORY_SQL = f"""WITH {CURRENT_TRIPLES_CTE},
+fetches AS (SELECT DISTINCT fetch_id, url, fetched_at FROM fetched_pages),
+ok AS (SELECT fetch_id FROM cur WHERE len({BLOCKS}) >= 2),
+versions AS (
+    SELECT fetch_id, url, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS valid_to
+    FROM fetches JOIN ok USING (fetch_id)),
+periods AS (
+    SELECT DISTINCT src, relation, dst, url, valid_from, coalesce(valid_to, '9999-12-31') AS valid_to
+    FROM t JOIN versions USING (fetch_id) WHERE valid_to IS NULL OR valid_to > valid_from),
+marked AS (
+    SELECT *, coalesce(valid_from > max(valid_to) OVER (PARTITION BY src, relation, dst ORDER BY valid_from, valid_to DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS new FROM periods),
+numbered AS (
+    SELECT *, count_if(new) OVER (PARTITION BY src, relation, dst ORDER BY valid_from, valid_to DESC ROWS UNBOUNDED PRECEDING) AS period FROM marked)
+SELECT src, relation, dst, min(valid_from) AS valid_from, nullif(max(valid_to), '9999-12-31') AS valid_to, count(DISTINCT url) AS urls
+FROM numbered GROUP BY src, relation, dst, period"""
+
 RELATION_CONFLICTS_SQL = f"""WITH {MERGED_GRAPH_CTE}
 SELECT a.src, a.dst, a.relation AS relation_a, b.relation AS relation_b
 FROM edges a JOIN edges b ON a.src = b.src AND a.dst = b.dst

@@ -44,6 +44,8 @@ CASES = [
     (GJ.entity_neighborhood, GJ.ENTITY_NEIGHBORHOOD_SQL),
     (GJ.entity_case_variants, GJ.ENTITY_CASE_VARIANTS_SQL),
     (GJ.concept_ancestors, GJ.CONCEPT_ANCESTORS_SQL),
+    (GJ.merge_entity_variants, GJ.MERGE_ENTITY_VARIANTS_SQL),
+    (GJ.graph_edge_history, GJ.GRAPH_EDGE_HISTORY_SQL),
     (GJ.graph_connected_components, GJ.GRAPH_CONNECTED_COMPONENTS_SQL),
     (RJ.manifest_read, RJ.MANIFEST_READ_SQL),
     (RJ.manifest_validate, RJ.MANIFEST_VALIDATE_SQL),
