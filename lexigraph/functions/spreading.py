@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ def spread(many: DataFrame, one: DataFrame, on: list[str], by: list[str]) -> tup
     counts = many.groupBy(group).count().collect()
     share = max(1, -(-sum(row["count"] for row in counts) // partitions))
     large = [(row["key_group"], -(-row["count"] // share)) for row in counts if row["count"] > share]
-    large = F.broadcast(spark.createDataFrame(large, "key_group int, salts int"))
+    if not large:
+        return many.withColumn("salt", F.lit(0)), one.withColumn("salt", F.lit(0))
+    groups, salts = (pa.array(column, pa.int32()) for column in zip(*large, strict=True))
+    large = F.broadcast(spark.createDataFrame(pa.table({"key_group": groups, "salts": salts})))
     salts = F.coalesce("salts", F.lit(1))
     many = many.withColumn("key_group", group).join(large, "key_group", "left")
     one = one.withColumn("key_group", group).join(large, "key_group", "left")

@@ -1,23 +1,24 @@
 """Fetching pages over the network, paced per host.
 
-One request per routed line.  Lines are hash-partitioned by (host, slot) so
-each task owns a slice of one host's queue and paces it: a host split into
-``host_slots`` slices is fetched by at most that many tasks at once, each
-pausing ``delay * host_slots`` seconds after a page, which keeps the host's
-overall rate at one page per ``delay`` seconds while a host holding half of
-all URLs still spreads over several tasks.  Status, body, error and latency
-are stored per line; nothing is retried.  Store the result before reuse: a
-second action or a task retry repeats the requests.
+One request per routed line.  Hosts are dealt over a fixed number of tasks, and each task
+keeps a clock for every host it has: it takes their lines in turn and waits only until the
+next host may be asked again.  So many hosts are fetched side by side, each at its own
+pace.  A host split into ``host_slots`` queues is fetched by up to that many tasks, each at
+a fraction of the pace, so that a host with half of all lines still spreads out.  Status,
+body, error and latency are stored per line; nothing is retried.  Store the result before
+reuse: a second action or a task retry repeats the requests.
 """
 
 from __future__ import annotations
 
+import sys
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import url_host
+from lexigraph.session import python_stage_partitions, ship_by_value
 
 FETCH_SCHEMA = (
     "line_no bigint, fetch_url string, fetched_at timestamp, status int, content_type string, "
@@ -50,8 +51,11 @@ def urllib_fetcher(user_agent: str = "lexigraph/0.1"):
 
 
 def page_fetch(seeds: DataFrame, fetcher=None, delay: float = 5.0, timeout: float = 15.0, host_slots: int = 1) -> DataFrame:
-    """Fetch every seed's ``fetch_url``; one output row per line."""
+    """Fetch every seed's ``fetch_url``; one output row per line.
+
+    Requests to one host start at least ``delay`` seconds after the last one ended."""
     fetch = fetcher or urllib_fetcher()
+    ship_by_value(sys.modules[fetch.__module__])
     pause = delay * host_slots
 
     def run(batches):
@@ -59,22 +63,26 @@ def page_fetch(seeds: DataFrame, fetcher=None, delay: float = 5.0, timeout: floa
 
         import pandas as pd
 
+        free_at = {}
         for pdf in batches:
             out = []
-            for line_no, url in zip(pdf["line_no"], pdf["fetch_url"]):
+            for line_no, url, host in zip(pdf["line_no"], pdf["fetch_url"], pdf["host"]):
+                time.sleep(max(0.0, free_at.get(host, 0.0) - time.monotonic()))
                 started = datetime.datetime.now(datetime.timezone.utc)
                 t0 = time.monotonic()
                 status, ctype, body, error = fetch(url, timeout)
-                elapsed = int((time.monotonic() - t0) * 1000)
-                out.append((line_no, url, started, status, ctype, elapsed, body, error))
-                if pause > 0:
-                    time.sleep(pause)
+                free_at[host] = time.monotonic() + pause
+                out.append((line_no, url, started, status, ctype, int((time.monotonic() - t0) * 1000), body, error))
             yield pd.DataFrame(
                 out,
                 columns=["line_no", "fetch_url", "fetched_at", "status", "content_type", "elapsed_ms", "html", "error"],
             )
 
-    slot = F.pmod(F.xxhash64("fetch_url"), F.lit(host_slots)) if host_slots > 1 else F.lit(0)
-    queued = seeds.select("line_no", "fetch_url").withColumn("_host", url_host("fetch_url")).withColumn("_slot", slot)
-    queued = queued.repartition("_host", "_slot").sortWithinPartitions("_host", "_slot", "line_no")
-    return queued.select("line_no", "fetch_url").mapInPandas(run, FETCH_SCHEMA)
+    queue = ["host", "slot"]
+    slot = F.pmod(F.xxhash64("fetch_url"), F.lit(host_slots))
+    queued = seeds.select("line_no", "fetch_url", F.coalesce(url_host("fetch_url"), F.lit("")).alias("host"), slot.alias("slot"))
+    # A given number of partitions is one that adaptive execution leaves as it is.
+    queued = queued.repartition(python_stage_partitions(seeds.sparkSession), *queue)
+    turn = F.row_number().over(Window.partitionBy(*queue).orderBy("line_no", "fetch_url"))
+    queued = queued.withColumn("turn", turn).sortWithinPartitions("turn", *queue)
+    return queued.select("line_no", "fetch_url", "host").mapInPandas(run, FETCH_SCHEMA)

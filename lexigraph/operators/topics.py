@@ -3,8 +3,8 @@
 Features are kept in table form, ``(row key, term, weight)``: sparse by
 construction, with no vocabulary held on the driver.  Term frequencies are
 counted per row, document frequencies by a keyed aggregate, and the unit-length
-scaling by a window partitioned by the row key.  MLlib is used only for the
-k-means fit itself.
+scaling by a window partitioned by the row key.  The k-means fit (``kmeans``) works on
+the same tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.ordering import with_positions
+from lexigraph.functions.spreading import spread
+from lexigraph.operators.kmeans import kmeans
 from lexigraph.session import cut_lineage
 
 # Terms: runs of two or more Unicode letters, Unicode numbers or '_'.
@@ -50,7 +52,8 @@ def tfidf_from_counts(counts: DataFrame, keys: list[str], idf: DataFrame) -> Dat
 
     Terms absent from ``idf`` are ignored (they weigh nothing).
     """
-    raw = counts.join(idf.select("term", "idf"), "term").select(
+    counts, idf = spread(counts, idf.select("term", "idf"), ["term"], keys)
+    raw = counts.join(idf, ["term", "salt"]).select(
         *keys, "term", (F.col("tf") * F.col("idf")).alias("raw")
     )
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
@@ -141,68 +144,33 @@ def cluster_report(assignments: DataFrame, keys=("fetch_id", "line_no")) -> Data
 
 # ---------------------------------------------------------------- k-means
 
-def _mllib_vectors(rows: DataFrame, keys: list[str], idf: DataFrame, text: str = "relations"):
-    """Rows with a ``features`` vector equal to the table-form TF-IDF weights.
+def row_vectors(rows: DataFrame, keys: list[str], counts: DataFrame) -> DataFrame:
+    """``keys`` with ``vector``, equal for rows whose TF-IDF vectors are equal.
 
-    MLlib needs dense term indices, so the vocabulary (terms and idf, sorted)
-    goes to the driver here; the feature rows themselves never do.
+    They are if the rows have the same terms in the same proportions.
     """
-    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-    from pyspark.ml.linalg import Vectors
-
-    vocab = idf.orderBy("term").select("term", "idf").collect()
-    terms = [r["term"] for r in vocab]
-    if not terms:
-        return None
-    tokens = rows.select(*keys, text, terms_expr(text).alias("_tokens"))
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense([float(r["idf"]) for r in vocab]), inputCol="_tf", outputCol="_raw")
-    norm = Normalizer(p=2.0, inputCol="_raw", outputCol="features")
-    return norm.transform(scale.transform(cv.transform(tokens))).drop("_tokens", "_tf", "_raw"), terms
-
-
-def kmeans_assign(rows: DataFrame, keys: list[str], k: int = 10, seed: int = 42, max_iter: int = 300,
-                  text: str = "relations", idf: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
-    """Fit Euclidean k-means (k-means|| start, the scalable form of k-means++)
-    on the TF-IDF vectors and return ``rows`` with ``cluster_id``.
-
-    ``k`` is lowered to the number of distinct vectors when there are fewer,
-    so the fit never fails; cluster ids are then renumbered 0..k-1 in order
-    of their smallest row key so every id has rows.  The input is sorted by
-    key and given a fixed partition count first, which makes a seeded fit
-    repeatable.
+    terms = counts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("term", "tf"))).alias("terms"), F.min("tf").alias("least"))
+    shares = F.array_join(F.transform("terms", lambda t: F.concat_ws(" ", t["term"], t["tf"] / F.col("least"))), " ")
+    named = terms.select(*keys, F.left(F.sha2(shares, 256), F.lit(32)).alias("vector"))
+    return rows.select(*keys).join(named, keys, "left").withColumn("vector", F.coalesce("vector", F.lit("")))
+
+
+def kmeans_assign(rows: DataFrame, keys: list[str], k: int = 10, text: str = "relations") -> DataFrame:
+    """Fit Euclidean k-means on the TF-IDF vectors and return ``rows`` with ``cluster_id``.
+
+    ``k`` is lowered to the number of distinct vectors when there are fewer, and exactly
+    that many clusters have rows.  Cluster ids count from 0 in order of their smallest
+    row key.
     """
-    from pyspark.ml.clustering import KMeans
-
-    if idf is None:
-        counts = term_counts(rows, keys, text)
-        n_rows = rows.select(F.count(F.lit(1))).scalar()
-        idf = idf_table(counts, n_rows)
-    spark = rows.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = cut_lineage(rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys))
-    distinct_vectors = (
-        ordered.select(F.array_sort(terms_expr(text)).alias("t")).distinct().limit(k).count()
-    )
-    k_eff = min(k, distinct_vectors)
-    if k_eff == 0:
-        return ordered.withColumn("cluster_id", F.lit(None).cast("int"))
-    if k_eff == 1:
-        return ordered.withColumn("cluster_id", F.lit(0))
-    built = _mllib_vectors(ordered, keys, idf, text)
-    if built is None:
-        return ordered.withColumn("cluster_id", F.lit(0))
-    vectors, _ = built
-    vectors = cut_lineage(vectors)
-    predicted = None
-    for attempt in range(5):
-        model = KMeans(k=k_eff, maxIter=max_iter, seed=seed + attempt, tol=0.0, initMode="k-means||").fit(vectors)
-        predicted = cut_lineage(model.transform(vectors).drop("features"))
-        used = predicted.select("prediction").distinct().count()
-        if used == k_eff:
-            break
-    firsts = predicted.groupBy("prediction").agg(F.min(F.struct(*keys)).alias("first"))
-    renumber = firsts.select(
-        "prediction", (F.row_number().over(Window.orderBy("first")) - 1).cast("int").alias("cluster_id")
-    )
-    return predicted.join(F.broadcast(renumber), "prediction").drop("prediction")
+    counts = cut_lineage(term_counts(rows, keys, text))
+    named = cut_lineage(row_vectors(rows, keys, counts))
+    idf = idf_table(counts, named.count())
+    vectors = named.groupBy("vector").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*keys)).alias("first"))
+    firsts = vectors.select("vector", "first.*")
+    weights = tfidf_from_counts(counts.join(firsts, keys), ["vector"], idf)
+    clusters = cut_lineage(kmeans(weights, vectors.select("vector", "n"), k).join(vectors.select("vector", "first"), "vector"))
+    order = clusters.groupBy("cluster").agg(F.min("first").alias("first"))
+    renumber = order.select("cluster", (F.row_number().over(Window.orderBy("first")) - 1).cast("int").alias("cluster_id"))
+    ids = clusters.join(F.broadcast(renumber), "cluster").select("vector", "cluster_id")
+    named, ids = spread(named, ids, ["vector"], keys)
+    return rows.join(named.join(ids, ["vector", "salt"]).select(*keys, "cluster_id"), keys)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import answers as A
 from lexigraph.operators import triples as T
+from lexigraph.session import cut_lineage, work_path
+from lexigraph.sinks.files import write_table
 from lexigraph.sources.tables import read_table
 
 
@@ -58,12 +60,25 @@ def triples_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.triples_clean(_clean_lines(spark, base_dir))
 
 
-def triple_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.triple_rejects(_clean_lines(spark, base_dir))
+def triple_rejects(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Relation lines that are no triple, with the reason, kept in a table of their own."""
+    return write_table(T.triple_rejects(_clean_lines(spark, base_dir)), rejects_path or work_path(spark, "triple_rejects"))
 
 
-def answers_to_triples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.answers_to_triples(_answers(spark, base_dir))
+def answers_to_triples(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Triples of each document's current answer.
+
+    Writes them to ``out_dir/triples``, answers without a relation block to
+    ``out_dir/unusable_answers`` and relation lines that are no triple to
+    ``out_dir/rejected_lines``, with the reason."""
+    out_dir = out_dir or work_path(spark, "answers_to_triples")
+    current = cut_lineage(A.current_answers(_answers(spark, base_dir)))
+    A.with_blocks(current).where("not ok").select("fetch_id", "answer_id", "answer", "n_blocks").write.parquet(f"{out_dir}/unusable_answers")
+    parsed = cut_lineage(T.parse_lines(T.relation_lines_of(current)))
+    rejected = parsed.where("reason is not null and reason <> 'empty'")
+    rejected.select("fetch_id", "answer_id", "line_no", "line", "reason").write.parquet(f"{out_dir}/rejected_lines")
+    triples = parsed.where("reason is null").select("fetch_id", "answer_id", "line_no", "src", "relation", "dst")
+    return write_table(triples, f"{out_dir}/triples")
 
 
 def triple_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,8 +26,13 @@ def manifest_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return _manifest(spark, base_dir).select("line_no", "source", "url")
 
 
-def manifest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.manifest_validate(_manifest(spark, base_dir))
+def manifest_validate(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """A status for every manifest line; rejected lines are also written to
+    ``rejects_path`` with their reason."""
+    checked = cut_lineage(M.manifest_validate(_manifest(spark, base_dir)))
+    rejected = checked.where("reason is not null").select("line_no", "reason")
+    _manifest(spark, base_dir).join(rejected, "line_no").write.parquet(rejects_path or work_path(spark, "rejected_lines"))
+    return checked
 
 
 def seed_entities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +43,10 @@ def manifest_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.manifest_preview(_manifest(spark, base_dir))
 
 
-def crawl_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+def crawl_replay(spark: SparkSession, base_dir: str, unusable_path: str | None = None) -> DataFrame:
+    """Routed lines with their stored fetch; those without a usable one are also written
+    to ``unusable_path`` with status and error."""
+    X.unusable_lines(_manifest(spark, base_dir), _pages(spark, base_dir)).write.parquet(unusable_path or work_path(spark, "unusable_lines"))
     replay = C.crawl_replay(M.seed_entities(_manifest(spark, base_dir)), _pages(spark, base_dir))
     return replay.drop("url")
 

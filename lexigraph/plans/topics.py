@@ -11,6 +11,7 @@ from lexigraph.operators import topics as K
 from lexigraph.operators import triples as T
 from lexigraph.operators.answers import current_answers
 from lexigraph.plans.answers import CURRENT_TRIPLES_CTE
+from lexigraph.plans.records import document_corpus
 from lexigraph.session import cut_lineage, work_path
 from lexigraph.sinks import files
 from lexigraph.sources.tables import read_table
@@ -87,7 +88,7 @@ def cluster_csv_sinks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
-def fit_topics(rows: DataFrame, k: int = 10, seed: int = 42, keys=KEYS) -> dict:
+def fit_topics(rows: DataFrame, k: int = 10, keys=KEYS) -> dict:
     """Fit k-means on the rows' TF-IDF vectors.
 
     Returns the rows with ``cluster_id``, the centroids in table form (each
@@ -95,7 +96,7 @@ def fit_topics(rows: DataFrame, k: int = 10, seed: int = 42, keys=KEYS) -> dict:
     """
     keys = list(keys)
     weights = cut_lineage(K.tfidf_weights(rows, keys))
-    assigned = cut_lineage(K.kmeans_assign(rows, keys, k=k, seed=seed))
+    assigned = cut_lineage(K.kmeans_assign(rows, keys, k=k))
     centroids = cut_lineage(K.mean_centroids(weights, assigned, keys, "cluster_id"))
     keywords = K.top_terms(centroids, 1)
     return {"assigned": assigned, "centroids": centroids, "keywords": keywords, "weights": weights}
@@ -124,6 +125,15 @@ def topic_cluster_sizes(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     return sizes.join(kw, "cluster_id", "left").select("cluster_id", "keyword", "size", "distinct_texts")
 
 
+def document_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Topics of the crawled articles themselves, by their whole texts: each document with
+    its cluster and that cluster's heaviest term (null if no text of it has a term)."""
+    corpus = document_corpus(spark, base_dir).select("fetch_id", "source", "entity", F.col("text").alias("relations"))
+    fit = fit_topics(cut_lineage(corpus), k, keys=["fetch_id"])
+    heaviest = fit["keywords"].where("weight > 0").select("cluster_id", F.col("term").alias("keyword"))
+    return fit["assigned"].join(heaviest, "cluster_id", "left").select("fetch_id", "source", "entity", "cluster_id", "keyword")
+
+
 def kmeans_centroids(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Centroid weights per (cluster, term), with each cluster's size."""
     rows = triple_text_rows(spark, base_dir)

@@ -62,6 +62,12 @@ def read_records_jsonl(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
 

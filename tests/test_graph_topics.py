@@ -7,6 +7,7 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,22 +156,6 @@ def test_tfidf_weights_and_terms(spark):
     assert terms == ["401k", "medium__exchange", "été"]
 
 
-def test_mllib_vectors_equal_table_weights(spark):
-    rows = spark.createDataFrame(
-        [(i, 1, t) for i, t in enumerate(["bond pays coupon", "stock pays dividend", "bond pays bond", "a r b", "été été 401k"])],
-        "fetch_id bigint, line_no int, relations string",
-    )
-    keys = ["fetch_id", "line_no"]
-    counts = K.term_counts(rows, keys)
-    idf = K.idf_table(counts, rows.count())
-    vectors, terms = K._mllib_vectors(rows, keys, idf)
-    table = {(r.fetch_id, r.term): r.weight for r in K.tfidf_weights(rows, keys).collect()}
-    for r in vectors.collect():
-        dense = r.features.toArray()
-        for j, t in enumerate(terms):
-            assert dense[j] == pytest.approx(table.get((r.fetch_id, t), 0.0), abs=1e-12)
-
-
 def test_kmeans_lowers_k_and_finds_planted_topics(spark):
     keys = ["fetch_id", "line_no"]
     few = spark.createDataFrame([(1, 1, "bond pays coupon"), (2, 1, "stock pays dividend"), (3, 1, "bond pays bond"), (4, 1, "a r b")],
@@ -208,3 +193,24 @@ def test_fixed_centroid_assignment_is_nearest(spark):
         best = min(sorted(dist), key=lambda k: dist[k])
         assert got[i] == best
     assert math.isclose(sum(x * x for x in w[0].values()), 1.0)
+
+
+def test_topics_are_a_local_optimum_with_all_clusters_in_use(spark):
+    """Rows made up for this test: repeated texts, texts that differ only in length, and none."""
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(12)]
+    texts = [" ".join(draw.choices(words[i % 4 * 3 : i % 4 * 3 + 5], k=4)) for i in range(60)]
+    texts += ["w1 w2", "w1 w2 w1 w2", "", "?", None] + ["w3 w3 w4"] * 40
+    rows = spark.createDataFrame(list(enumerate(texts)), "fetch_id long, relations string")
+    weights = {}
+    for r in K.tfidf_weights(rows, ["fetch_id"]).collect():
+        weights.setdefault(r["fetch_id"], {})[r["term"]] = r["weight"]
+    cluster = {r["fetch_id"]: r["cluster_id"] for r in K.kmeans_assign(rows, ["fetch_id"], k=8).collect()}
+    assert set(cluster) == set(range(len(texts)))
+    assert set(cluster.values()) == set(range(8))
+    x = np.array([[weights.get(i, {}).get(w, 0.0) for w in words] for i in range(len(texts))])
+    of = np.array([cluster[i] for i in range(len(texts))])
+    centroids = np.array([x[of == c].mean(0) for c in range(8)])
+    gaps = np.square(x[:, None] - centroids[None]).sum(2)
+    assert (gaps[np.arange(len(of)), of] <= gaps.min(1) + 1e-6).all()
+    assert cluster[60] == cluster[61]
