@@ -10,8 +10,11 @@ from lexigraph.operators import extract as X
 from lexigraph.operators import graph as G
 from lexigraph.operators import inference as I
 from lexigraph.operators import triples as T
-from lexigraph.operators.crawl import distinct_fetches
+from lexigraph.operators.crawl import crawl_replay, distinct_fetches
+from lexigraph.operators.glossary import concept_facts, concept_pages, glossary
 from lexigraph.operators.grounding import ground_triples, stated_mentions
+from lexigraph.operators.manifest import seed_entities
+from lexigraph.operators.passages import answered_passages, cut_passages, passage_triples
 from lexigraph.plans.records import records as records_job
 from lexigraph.session import cut_lineage, work_path
 from lexigraph.sinks import files
@@ -129,6 +132,26 @@ def triple_grounding(spark: SparkSession, base_dir: str, ungrounded_path: str |
     return checked
 
 
+def long_article_triples(spark: SparkSession, base_dir: str, answers_path: str | None = None, ask=I.standin_answers) -> DataFrame:
+    """Triples of all articles, also of those too long for one call of the model.
+
+    The model is asked about passages that fit; their answers are stored at
+    ``answers_path`` first, and a rerun asks only about passages without one.  ``ask``
+    takes passages and their key columns; by default the stand-in model answers.
+    """
+    passages = cut_lineage(cut_passages(corpus(spark, base_dir)))
+    return passage_triples(answered_passages(passages, ask, answers_path or work_path(spark, "passage_answers")))
+
+
+def concept_glossary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each concept with a page of its own, its latest summary and the facts about it
+    that most documents state."""
+    current = cut_lineage(A.current_answers(read_table(spark, base_dir, "model_answers")))
+    replay = crawl_replay(seed_entities(read_table(spark, base_dir, "url_manifest")), read_table(spark, base_dir, "fetched_pages"), with_html=False)
+    facts = concept_facts(read_table(spark, base_dir, "kg_relations"), T.triples_of(current))
+    return glossary(concept_pages(replay, current), facts)
+
+
 def relation_type_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each site rule feeds into the graph: per site of the source page
     and relation type, the triples and distinct documents stating it.
@@ -162,7 +185,8 @@ def entity_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
 # DuckDB statements over the stored tables that state what the jobs return.
 
 def _reference_sql():
-    from lexigraph.plans.answers import CURRENT_TRIPLES_CTE
+    from lexigraph.plans.answers import BLOCKS, CURRENT_TRIPLES_CTE, LF
+    from lexigraph.plans.graph import MERGED_GRAPH_CTE
     from lexigraph.plans.records import CRAWL_REPLAY_SQL
 
     docs = f"""docs AS (SELECT fetch_id, arg_min(source, line_no) AS source, arg_min(entity, line_no) AS entity
@@ -198,8 +222,25 @@ named AS (SELECT DISTINCT fetch_id, id FROM (SELECT fetch_id, src AS id FROM t U
 SELECT named.id, min(cur.answered_at) AS first_answered_at, count(*) AS documents,
   named.id IN (SELECT name FROM kg_entities) AS in_store
 FROM named JOIN cur ON cur.fetch_id = named.fetch_id GROUP BY named.id"""
-    return provenance, overlap, pending, by_site, first_seen
+    key = r"regexp_replace(lower({}), '[^\p{{L}}\p{{N}}]+', '', 'g')".format
+    glossary_sql = f"""WITH {MERGED_GRAPH_CTE},
+records AS (SELECT rp.*, {key("regexp_replace(entity, '[?#].*', '', 's')")} AS concept_key,
+    array_to_string(list_slice(string_split(({BLOCKS})[1], {LF}), 2, 2147483647), {LF}) AS summary
+  FROM ({CRAWL_REPLAY_SQL}) rp JOIN cur USING (fetch_id) WHERE usable AND len({BLOCKS}) >= 2),
+latest AS (SELECT concept_key, entity, summary,
+    row_number() OVER (PARTITION BY concept_key ORDER BY fetched_at DESC, fetch_id DESC, line_no) AS rk
+  FROM records WHERE concept_key <> ''),
+counts AS (SELECT concept_key, count(DISTINCT fetch_id) AS pages FROM records GROUP BY concept_key),
+counted AS (SELECT edges.*, coalesce(documents, 0) AS documents FROM edges LEFT JOIN (
+    SELECT src, relation, dst, count(DISTINCT fetch_id) AS documents FROM t GROUP BY ALL) USING (src, relation, dst)),
+ends AS (SELECT {key("src")} AS concept_key, * FROM counted UNION SELECT {key("dst")}, * FROM counted),
+facts AS (SELECT concept_key, count(*) AS n_facts,
+    list({{'src': src, 'relation': relation, 'dst': dst, 'documents': documents}} ORDER BY documents DESC, src, relation, dst)[1:10] AS facts
+  FROM ends GROUP BY concept_key)
+SELECT concept_key, entity, summary, pages, coalesce(n_facts, 0) AS n_facts, coalesce(facts, []) AS facts
+FROM latest JOIN counts USING (concept_key) LEFT JOIN facts USING (concept_key) WHERE rk = 1"""
+    return provenance, overlap, pending, by_site, first_seen, glossary_sql
 
 
 (TRIPLE_PROVENANCE_SQL, SOURCE_CONCEPT_OVERLAP_SQL, RESUME_PENDING_ANSWERS_SQL, RELATION_TYPE_BY_SITE_SQL,
- ENTITY_FIRST_SEEN_SQL) = _reference_sql()
+ ENTITY_FIRST_SEEN_SQL, CONCEPT_GLOSSARY_SQL) = _reference_sql()

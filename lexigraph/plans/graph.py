@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as G
 from lexigraph.operators.history import edge_history
+from lexigraph.operators.missing_facts import learn_missing_facts
+from lexigraph.operators.retraction import edge_sources, retracted_edges
+from lexigraph.operators.taxonomy import taxonomy
 from lexigraph.operators.triples import answers_to_triples as triples_from_answers
 from lexigraph.plans.answers import BLOCKS, CURRENT_TRIPLES_CTE
 from lexigraph.session import cut_lineage, work_path
@@ -107,6 +110,40 @@ def graph_edge_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return edge_history(read_table(spark, base_dir, "fetched_pages"), read_table(spark, base_dir, "model_answers"))
 
 
+def retract_gone_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The graph's edges with the pages that state them, and whether they stay.
+
+    Edges that only pages now gone from the web have stated are dropped.  Writes the graph
+    that is left to ``out_dir/edges`` and ``out_dir/vertices``, and the dropped edges with
+    their urls to ``out_dir/retracted``; the stored graph stays as it is.
+    """
+    out_dir = out_dir or work_path(spark, "retraction")
+    sources = cut_lineage(edge_sources(new_triples(spark, base_dir), read_table(spark, base_dir, "fetched_pages")))
+    checked = cut_lineage(retracted_edges(read_table(spark, base_dir, "kg_relations"), sources))
+    edges = checked.where("kept").select(*G.EDGE_KEY)
+    edges.write.parquet(f"{out_dir}/edges")
+    G.graph_vertices(read_table(spark, base_dir, "kg_entities"), edges).write.parquet(f"{out_dir}/vertices")
+    dropped = sources.join(checked.where("not kept"), G.EDGE_KEY, "left_semi")
+    dropped.select(*G.EDGE_KEY, "url").write.parquet(f"{out_dir}/retracted")
+    return checked
+
+
+def missing_fact_candidates(spark: SparkSession, base_dir: str, rules_path: str | None = None) -> DataFrame:
+    """The 1,000 likeliest facts that the graph lacks, for review; the rules that propose
+    them are written to ``rules_path``."""
+    found, rules = learn_missing_facts(merged_edges(spark, base_dir))
+    rules.write.parquet(rules_path or work_path(spark, "chain_rules"))
+    return found
+
+
+def concept_taxonomy(spark: SparkSession, base_dir: str, groups_path: str | None = None) -> DataFrame:
+    """The graph's 'is_a' statements as a hierarchy without cycles and shortcuts; every
+    concept's group is written to ``groups_path``."""
+    levels, groups = taxonomy(cut_lineage(merged_edges(spark, base_dir)))
+    groups.write.parquet(groups_path or work_path(spark, "concept_groups"))
+    return levels
+
+
 def graph_connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices, edges = merged_graph(spark, base_dir)
     return G.connected_components(vertices, edges)
@@ -303,6 +340,41 @@ anc(id, ancestor, distance) USING KEY (id, ancestor) AS (
   GROUP BY a.id, l.dst)
 SELECT id, ancestor, CAST(distance AS INTEGER) AS distance FROM anc"""
 
+CONCEPT_TAXONOMY_SQL = f"""WITH {MERGED_GRAPH_CTE},
+ancestors AS ({CONCEPT_ANCESTORS_SQL}),
+links AS (SELECT DISTINCT src, dst FROM edges WHERE relation = 'is_a'),
+ends AS (SELECT src AS id FROM links UNION SELECT dst FROM links),
+groups AS (SELECT ends.id, least(ends.id, coalesce(min(b.id), ends.id)) AS name
+  FROM ends LEFT JOIN ancestors a ON a.id = ends.id LEFT JOIN ancestors b ON b.id = a.ancestor AND b.ancestor = a.id GROUP BY ends.id),
+sizes AS (SELECT name, count(*) AS size FROM groups GROUP BY name),
+steps AS (SELECT c.name AS child, p.name AS parent, count(*) AS edges
+  FROM links JOIN groups c ON c.id = src JOIN groups p ON p.id = dst WHERE c.name <> p.name GROUP BY ALL)
+SELECT child, parent, cs.size AS child_size, ps.size AS parent_size, edges
+FROM steps JOIN sizes cs ON cs.name = child JOIN sizes ps ON ps.name = parent
+WHERE NOT EXISTS (SELECT 1 FROM ancestors x JOIN ancestors y ON x.ancestor = y.id JOIN groups g ON g.id = y.id
+  WHERE x.id = child AND y.ancestor = parent AND g.name NOT IN (child, parent))"""
+
+RETRACT_GONE_PAGES_SQL = f"""WITH {MERGED_GRAPH_CTE},
+answered AS (SELECT url, status, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk
+  FROM fetched_pages WHERE status IS NOT NULL),
+fetches AS (SELECT DISTINCT fetch_id, url, url IN (SELECT url FROM answered WHERE rk = 1 AND status IN (404, 410)) AS gone FROM fetched_pages),
+sources AS (SELECT src, relation, dst, url, coalesce(gone, false) AS gone FROM t LEFT JOIN fetches USING (fetch_id))
+SELECT e.src, e.relation, e.dst, count(DISTINCT url) FILTER (WHERE NOT gone) AS live_urls, count(DISTINCT url) FILTER (WHERE gone) AS gone_urls,
+  coalesce(bool_or(NOT gone), false) OR EXISTS (
+    SELECT 1 FROM kg_relations k WHERE k.src = e.src AND k.relation = e.relation AND k.dst = e.dst) AS kept
+FROM edges e LEFT JOIN sources USING (src, relation, dst) GROUP BY e.src, e.relation, e.dst"""
+
+MISSING_FACT_CANDIDATES_SQL = f"""WITH {MERGED_GRAPH_CTE},
+pairs AS (SELECT DISTINCT x.relation AS r1, y.relation AS r2, x.src, y.dst FROM edges x JOIN edges y ON x.dst = y.src
+  WHERE x.src <> x.dst AND y.src <> y.dst AND x.src <> y.dst),
+totals AS (SELECT r1, r2, count(*) AS n FROM pairs GROUP BY ALL),
+rules AS (SELECT r1, r2, relation, count(*) / n AS confidence
+  FROM pairs JOIN edges USING (src, dst) JOIN totals USING (r1, r2) GROUP BY r1, r2, relation, n HAVING count(*) >= 10),
+proposed AS (SELECT src, relation, dst, max(confidence) AS score, count(*) AS rules
+  FROM pairs JOIN rules USING (r1, r2) ANTI JOIN edges USING (src, relation, dst) GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, src, relation, dst) AS INTEGER) AS rank, src, relation, dst, score, rules
+FROM proposed ORDER BY rank LIMIT 1000"""
+
 # Minimum-label propagation over undirected links: each round passes the
 # labels that changed to their neighbours and keeps only improvements.
 GRAPH_CONNECTED_COMPONENTS_SQL = f"""WITH RECURSIVE {MERGED_GRAPH_CTE},

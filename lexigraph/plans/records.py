@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators import crawl as C
 from lexigraph.operators import extract as X
 from lexigraph.operators import manifest as M
+from lexigraph.operators.discovery import crawl_list, discover_urls
 from lexigraph.session import cut_lineage, work_path
 from lexigraph.sinks import files
 from lexigraph.sources.tables import read_table
@@ -59,6 +60,17 @@ def resume_pending_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.resume_pending_fetches(M.seed_entities(_manifest(spark, base_dir)), _pages(spark, base_dir))
 
 
+def discover_new_urls(spark: SparkSession, base_dir: str, list_path: str | None = None) -> DataFrame:
+    """Addresses that stored pages link to but that are neither stored nor listed.
+
+    They are also written to ``list_path`` as a headed CSV list (source, url) for the
+    next crawl."""
+    manifest = _manifest(spark, base_dir)
+    found = cut_lineage(discover_urls(manifest, _pages(spark, base_dir), read_table(spark, base_dir, "pages")))
+    files.write_csv(crawl_list(found, manifest), list_path or work_path(spark, "new_urls"))
+    return found
+
+
 def fetch_health_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.fetch_health_by_host(_pages(spark, base_dir))
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 VERTEX_SCHEMA = "name string, loaded_at timestamp"
 EDGE_SCHEMA = "src string, relation string, dst string, loaded_at timestamp"
 EDGE_KEY = ["src", "relation", "dst"]
+#: Marks a table that was created in full; readers skip names that begin with '_'.
+CREATED = "_CREATED"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,15 +38,23 @@ class GraphStore:
         return self._finished(self.vertices_path) and self._finished(self.edges_path)
 
     def _finished(self, path: str) -> bool:
-        """Whether a write of the table has ended; Spark marks it then."""
-        return path_exists(self.spark, f"{path}/_SUCCESS")
+        """Whether the table was created in full: it then has our mark.
+
+        Stores from before that mark have Spark's, which clusters may switch off."""
+        return any(path_exists(self.spark, f"{path}/{mark}") for mark in (CREATED, "_SUCCESS"))
+
+    def _create(self, rows: DataFrame, path: str) -> None:
+        """Write a table anew and mark it; what a stopped attempt has left is replaced."""
+        rows.write.mode("overwrite").parquet(path)
+        mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{CREATED}")
+        mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
 
     def initialize(self, entities: DataFrame, relations: DataFrame) -> "GraphStore":
         """Create the tables from an existing graph; one that is complete stays."""
         if not self._finished(self.vertices_path):
-            entities.select("name", "loaded_at").write.mode("overwrite").parquet(self.vertices_path)
+            self._create(entities.select("name", "loaded_at"), self.vertices_path)
         if not self._finished(self.edges_path):
-            relations.select(*EDGE_KEY, "loaded_at").write.mode("overwrite").parquet(self.edges_path)
+            self._create(relations.select(*EDGE_KEY, "loaded_at"), self.edges_path)
         return self
 
     def vertices(self) -> DataFrame:

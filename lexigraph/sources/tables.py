@@ -19,6 +19,7 @@ SCHEMAS = {
         "answered_at timestamp, answer string, error string, "
         "finish_reason string, completion_tokens int"
     ),
+    "pages": "page_id bigint, url string, html string",
     "kg_entities": "name string, loaded_at timestamp",
     "kg_relations": "src string, relation string, dst string, loaded_at timestamp",
 }

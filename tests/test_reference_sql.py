@@ -46,6 +46,9 @@ CASES = [
     (GJ.concept_ancestors, GJ.CONCEPT_ANCESTORS_SQL),
     (GJ.merge_entity_variants, GJ.MERGE_ENTITY_VARIANTS_SQL),
     (GJ.graph_edge_history, GJ.GRAPH_EDGE_HISTORY_SQL),
+    (GJ.concept_taxonomy, GJ.CONCEPT_TAXONOMY_SQL),
+    (GJ.retract_gone_pages, GJ.RETRACT_GONE_PAGES_SQL),
+    (GJ.missing_fact_candidates, GJ.MISSING_FACT_CANDIDATES_SQL),
     (GJ.graph_connected_components, GJ.GRAPH_CONNECTED_COMPONENTS_SQL),
     (RJ.manifest_read, RJ.MANIFEST_READ_SQL),
     (RJ.manifest_validate, RJ.MANIFEST_VALIDATE_SQL),
@@ -60,6 +63,7 @@ CASES = [
     (DJ.resume_pending_answers, DJ.RESUME_PENDING_ANSWERS_SQL),
     (DJ.relation_type_by_site, DJ.RELATION_TYPE_BY_SITE_SQL),
     (DJ.entity_first_seen, DJ.ENTITY_FIRST_SEEN_SQL),
+    (DJ.concept_glossary, DJ.CONCEPT_GLOSSARY_SQL),
     (TJ.term_counts, TJ.TERM_COUNTS_SQL),
     (TJ.term_vocabulary, TJ.TERM_VOCABULARY_SQL),
     (TJ.tfidf_weights, TJ.TFIDF_WEIGHTS_SQL),
