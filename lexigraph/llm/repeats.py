@@ -5,7 +5,8 @@ as packed arrays, one row for each batch of documents and bucket of hashes, so
 a position costs about ten bytes of shuffle.  Each batch first settles what it
 can settle alone: of a run that many of its documents share it sends a single
 entry.  A passage in a third of all documents therefore costs its bucket one
-entry for each batch, not one for each document.
+entry for each batch, not one for each document.  What a batch has settled goes
+to a bucket that the batch's first document names, so that it spreads evenly.
 """
 
 from __future__ import annotations
@@ -138,6 +139,8 @@ def repeats(docs: DataFrame, runs: Callable, bits: int, later_only: bool, exact:
                     continue
                 doc = ids[owner]
                 order, repeat, speaks, indexed, shared = settle(key, check, doc, pos, indexed, np.zeros(len(key), bool), later_only)
+                done = np.sort(order[repeat])
+                settled = hashing.planes(doc[done]) + hashing.planes(pos[done])
                 key, check, doc, pos = key[order], check[order], doc[order], pos[order]
                 bucket = (key >> np.uint64(64 - bits)).astype(np.int32)
                 key = (key << np.uint64(bits)) >> np.uint64(64 - 8 * width)
@@ -145,18 +148,23 @@ def repeats(docs: DataFrame, runs: Callable, bits: int, later_only: bool, exact:
                 edges = np.searchsorted(bucket, np.arange((1 << bits) + 1)) if bits < 12 else None
                 present = np.unique(bucket) if edges is None else np.flatnonzero(np.diff(edges))
                 rows = [[], [], []]
+                if len(done):
+                    spread = int(hashing.mix(ids[:1].astype(np.uint64))[0]) >> (64 - bits)
+                    rows = [[(1 << bits) + spread], [None], [settled]]
                 for b in present:
                     a, z = (np.searchsorted(bucket, b), np.searchsorted(bucket, b, "right")) if edges is None else edges[b : b + 2]
-                    s, r = speaks[a:z], repeat[a:z]
+                    s = speaks[a:z]
                     rows[0].append(b)
                     rows[1].append(pack(key[a:z][s], check[a:z][s], doc[a:z][s], pos[a:z][s], flags[a:z][s], width))
-                    rows[2].append(hashing.planes(doc[a:z][r]) + hashing.planes(pos[a:z][r]) if r.any() else None)
+                    rows[2].append(None)
                 yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())], ["bucket", "entries", "settled"])
 
     def meet(table: pa.Table) -> pa.Table:
-        key, check, doc, pos, flags = unpack(table.column("entries").to_pylist(), width)
-        order, repeat, _, _, _ = settle(key, check, doc, pos, flags & 1 > 0, flags & 2 > 0, later_only)
-        docs_out, pos_out = [doc[order][repeat]], [pos[order][repeat]]
+        docs_out, pos_out = [], []
+        if entries := table.column("entries").drop_null().to_pylist():
+            key, check, doc, pos, flags = unpack(entries, width)
+            order, repeat, _, _, _ = settle(key, check, doc, pos, flags & 1 > 0, flags & 2 > 0, later_only)
+            docs_out, pos_out = [doc[order][repeat]], [pos[order][repeat]]
         for blob in table.column("settled").drop_null().to_pylist():
             docs_out.append(hashing.unplanes(blob[: len(blob) // 2], np.int64))
             pos_out.append(hashing.unplanes(blob[len(blob) // 2 :], np.int64))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph.llm import decontamination, fingerprints, jaccard_join, license_scan, line_dedup, packing, sharding, substring_dedup, suffix_dedup, toxicity
+from lexigraph.llm.repeats import repeats
 
 SCHEMA = "doc_id long, text string, kept string, n_words long, lang string"
 
@@ -71,6 +72,25 @@ def test_repeated_passages_go(docs, rows, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_run_of_all_documents_fills_no_task(spark):
+    """Every document starts with the same run; its repeats are dealt over many tasks."""
+    docs = spark.range(6400).selectExpr("id as doc_id", "'text' as text").repartition(64)
+
+    def runs(data, offsets, lists):
+        n = len(offsets) - 1
+        return np.full(n, 1 << 60, np.uint64), np.zeros(n, np.uint32), np.arange(n), np.zeros(n, np.int64), np.ones(n, bool)
+
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = repeats(docs, runs, 6, later_only=True, exact=True)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(sizes) == 6399
+    assert max(sizes) < 2.5 * 6399 / 8
+
+
 def test_repeated_strings_go(docs, rows, empty):
     got = by_id(suffix_dedup.remove_repeated_strings(docs))
     for doc, (data, gone) in removed_units(rows, str.encode, 50).items():
