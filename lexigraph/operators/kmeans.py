@@ -3,7 +3,8 @@
 Vectors are rows ``(vector, term, weight)`` and centroids rows ``(term, c0, c1, ...)``
 with one column for each cluster.  A step is a join on terms, a sum for each vector, and
 a sum for each term, so neither the vocabulary nor a centroid has to fit into one
-process.  Only k numbers for each cluster reach the session's own process.
+process.  Only k numbers for each cluster reach the session's own process.  The first
+centroids come from k-means on a part of limited size, so few steps are needed.
 
 Equal vectors are one vector with a count, so a text that a third of all rows have costs
 as much as a rare one.
@@ -17,36 +18,27 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.session import cut_lineage
+from lexigraph.functions import clustering
+from lexigraph.functions.clustering import CLOSER
+from lexigraph.session import cut_lineage, ship_by_value
 
-#: A vector changes its cluster only if that brings it closer by more than this.
-CLOSER = 1e-9
+#: Weights in the part of the vectors that the first centroids are fitted on.
+START_WEIGHTS = 1 << 20
+#: Vectors in that part for each cluster, at least.
+START_VECTORS = 100
 
 
-def _seeds(weights: DataFrame, vectors: DataFrame, k: int) -> list[str]:
-    """k different vectors, each drawn with a chance that grows with its squared distance to
-    those drawn before (k-means++).  The draw depends on the vectors alone."""
+def _start(weights: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """``vector, cluster`` for a part of the vectors, all of them if they are few: k-means in
+    one task on a part of limited size.  All vectors take part in the steps after it, which
+    are few because they start close to their end.  The part depends on the vectors alone."""
+    share = max(START_WEIGHTS / max(1, weights.count()), START_VECTORS * k / max(1, vectors.count()))
     chance = (F.pmod(F.xxhash64("vector", F.lit("seed")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    left = vectors.select("vector", "n", "length", (-F.log(chance)).alias("wait"), F.lit(2.0).alias("gap"))
-    seeds: list[str] = []
-    held = []
-    while True:
-        drawn = left.where(F.col("gap") > CLOSER).agg(F.min_by(F.struct("vector", "length"), F.struct(F.col("wait") / (F.col("n") * F.col("gap")), "vector"))).first()[0]
-        if drawn is None:
-            break
-        seeds.append(drawn["vector"])
-        if len(seeds) == k:
-            break
-        near = weights.where(F.col("vector") == drawn["vector"]).select("term", F.col("weight").alias("other"))
-        dots = weights.join(near, "term").groupBy("vector").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
-        gap = F.col("length") + drawn["length"] - 2 * F.coalesce("dot", F.lit(0.0))
-        gap = F.when(F.col("vector") == drawn["vector"], 0.0).otherwise(gap)
-        left = left.join(dots, "vector", "left").select("vector", "n", "length", "wait", F.least("gap", gap).alias("gap"))
-        left = left.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(left)
-    for table in held:
-        table.unpersist()
-    return seeds
+    drawn = F.pmod(F.xxhash64("vector", F.lit("part")), F.lit(1 << 52)) < int(min(1.0, share) * (1 << 52))
+    entries = weights.where(drawn).groupBy("vector").agg(F.collect_list(F.struct(F.xxhash64("term").alias("term"), "weight")).alias("entries"))
+    part = vectors.where(drawn).join(entries, "vector", "left").select("vector", "n", (-F.log(chance)).alias("wait"), "entries", F.lit(0).alias("part"))
+    ship_by_value(clustering)
+    return part.groupBy("part").applyInArrow(clustering.start_clusters(k), "vector string, cluster int")
 
 
 def kmeans(weights: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -61,12 +53,10 @@ def kmeans(weights: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     weights = cut_lineage(weights.select("vector", "term", "weight"), by=["vector"])
     length = weights.groupBy("vector").agg(F.sum(F.col("weight") * F.col("weight")).alias("length"))
     vectors = cut_lineage(vectors.join(length, "vector", "left").select("vector", "n", F.coalesce("length", F.lit(0.0)).alias("length")), by=["vector"])
-    seeds = _seeds(weights, vectors, k)
-    k = len(seeds)
+    assigned = cut_lineage(vectors.join(_start(weights, vectors, k), "vector", "left").withColumn("cluster", F.coalesce("cluster", F.lit(-1))))
+    sizes = [row["size"] for row in assigned.where("cluster >= 0").groupBy("cluster").agg(F.sum("n").alias("size")).orderBy("cluster").collect()]
+    k, restart = len(sizes), {}
     names = [f"c{j}" for j in range(k)]
-    restart = dict(enumerate(seeds))
-    assigned = vectors.withColumn("cluster", F.lit(-1))
-    sizes = [0] * k
     while True:
         # Centroids: the mean of each cluster, or the vector that a cluster restarts from.
         tagged = weights.join(assigned.select("vector", "n", "cluster"), "vector")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.ordering import with_positions
 from lexigraph.operators import graph as G
+from lexigraph.operators import kmeans
 from lexigraph.operators import topics as K
+from lexigraph.session import cut_lineage
 from lexigraph.sinks.graph_store import GraphStore
 
 LOADS = [("a", "r", "b"), ("a", "r", "b"), ("a", "s", "b"), ("b", "r", "c"), ("c", "r", "a"), ("c", "r", "c"), ("A", "r", "b")]
@@ -214,3 +216,22 @@ def test_topics_are_a_local_optimum_with_all_clusters_in_use(spark):
     gaps = np.square(x[:, None] - centroids[None]).sum(2)
     assert (gaps[np.arange(len(of)), of] <= gaps.min(1) + 1e-6).all()
     assert cluster[60] == cluster[61]
+
+
+@pytest.mark.parametrize("start_weights", [1 << 20, 400])
+def test_topics_settle_in_few_steps_over_all_rows(spark, monkeypatch, start_weights):
+    """Texts made up for this test, from words without clear topics."""
+    draw = random.Random(7)
+    rows = spark.createDataFrame([(i, " ".join(f"w{int(draw.random() ** 2 * 40)}" for _ in range(8))) for i in range(900)], "fetch_id long, relations string")
+    steps = []
+    monkeypatch.setattr(kmeans, "START_WEIGHTS", start_weights)
+    monkeypatch.setattr(kmeans, "START_VECTORS", 40)
+    monkeypatch.setattr(kmeans, "cut_lineage", lambda df, by=None: steps.append(by) or cut_lineage(df, by))
+    cluster = {r["fetch_id"]: r["cluster_id"] for r in K.kmeans_assign(rows, ["fetch_id"], k=6).collect()}
+    if start_weights > 400:
+        assert len(steps) <= 4
+    weights = K.tfidf_weights(rows, ["fetch_id"]).toPandas()
+    x = weights.pivot(index="fetch_id", columns="term", values="weight").fillna(0.0).to_numpy()
+    of = np.array([cluster[i] for i in range(900)])
+    gaps = np.square(x[:, None] - np.array([x[of == c].mean(0) for c in range(6)])[None]).sum(2)
+    assert (gaps[np.arange(900), of] <= gaps.min(1) + 1e-6).all()
