@@ -15,6 +15,7 @@ from lexigraph.operators.glossary import concept_facts, concept_pages, glossary
 from lexigraph.operators.grounding import ground_triples, stated_mentions
 from lexigraph.operators.manifest import seed_entities
 from lexigraph.operators.passages import answered_passages, cut_passages, passage_triples
+from lexigraph.plans.records import document_corpus
 from lexigraph.plans.records import records as records_job
 from lexigraph.session import cut_lineage, work_path
 from lexigraph.sinks import files
@@ -22,7 +23,7 @@ from lexigraph.sources.tables import read_table
 
 
 def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.document_corpus(records_job(spark, base_dir))
+    return document_corpus(spark, base_dir)
 
 
 def sources(spark: SparkSession, base_dir: str) -> DataFrame:
