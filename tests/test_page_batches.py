@@ -1,4 +1,6 @@
-"""Long texts must not pile up in a task.  The pages are made up for these tests."""
+"""Long texts must not pile up in a task, nor names in large tables.
+
+The pages are made up for these tests."""
 
 from __future__ import annotations
 
@@ -8,6 +10,8 @@ import pyarrow as pa
 
 from lexigraph.functions import html as H
 from lexigraph.operators import extract as X
+from lexigraph.operators import missing_facts
+from lexigraph.sinks.files import write_table
 from lexigraph.sources.tables import read_table
 
 
@@ -34,3 +38,15 @@ def test_documents_are_chosen_without_aggregating_texts(spark, data_root):
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "text" in line]
     expected = X.document_corpus(X.crawl_to_records(*tables))
     assert sorted(map(repr, documents.collect())) == sorted(map(repr, expected.select(*documents.columns).collect()))
+
+
+def test_pairs_of_a_chain_are_stored_as_numbers(spark, monkeypatch):
+    """Names made up for this test: ten concepts reach ten others through one hub, and by a direct fact except for one."""
+    edges = [(f"in {i}", "feeds", "hub") for i in range(10)] + [("hub", "drives", f"out {i}") for i in range(10)]
+    edges += [(f"in {i}", "moves", f"out {j}") for i in range(10) for j in range(10) if (i, j) != (3, 4)]
+    kinds = {}
+    monkeypatch.setattr(missing_facts, "write_table", lambda df, path: kinds.update({path.split("/")[-2]: dict(df.dtypes)}) or write_table(df, path))
+    found, rules = missing_facts.learn_missing_facts(spark.createDataFrame(edges, "src string, relation string, dst string"))
+    assert [tuple(r) for r in found.collect()] == [(1, "in 3", "moves", "out 4", 0.99, 1)]
+    assert [tuple(r) for r in rules.collect()] == [("feeds", "drives", "moves", 100, 99, 0.99)]
+    assert set(kinds["chained_pairs"].values()) == {"bigint"}
