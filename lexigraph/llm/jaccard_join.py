@@ -74,14 +74,14 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for lo, hi, _, data, offsets in hashing.chunks(pa.array(np.arange(len(batch))), batch.column(1)):
                 owner, grams = _sets(data, offsets, words)
-                counts += np.bincount((grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts)).astype(np.int32)
+                np.add.at(counts, (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
                 n = hi - lo
                 columns = [np.bincount(owner, minlength=n), _digests(owner, grams, n), _sketches(owner, grams, n)[:, 0]]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, n), *map(pa.array, columns), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
-        parts = [p.tobytes() for p in np.split(counts, COUNTER_PARTS)]
-        none = pa.nulls(len(parts), pa.int64())
-        source = pa.array([TaskContext.get().partitionId()] * len(parts), pa.int32())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(len(parts)), pa.int32()), source, pa.array(parts, pa.binary())], names)
+        none = pa.nulls(1, pa.int64())
+        source = pa.array([TaskContext.get().partitionId()], pa.int32())
+        for part, held in enumerate(np.split(counts, COUNTER_PARTS)):
+            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([part], pa.int32()), source, pa.array([held.tobytes()], pa.binary())], names)
 
     return docs.mapInArrow(describe, "doc_id long, size long, digest long, sketch long, part int, source int, counts binary")
 
@@ -97,26 +97,25 @@ def _frequencies(described: DataFrame) -> np.ndarray:
         total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
         return table.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()], pa.binary()))
 
+    def add_all(table: pa.Table) -> pa.Table:
+        # Here and not in a step of its own, which would need a second Python process for each task.
+        total = add(table)
+        steps = np.round(8 * np.log2(np.frombuffer(total["counts"][0].as_buffer(), np.int32) + 1.0)).astype(np.uint8)
+        return total.set_column(2, "counts", pa.array([steps.tobytes()], pa.binary()))
+
     parts = described.where("part is not null").select("part", "source", "counts")
     sources = (parts.agg(F.max("source")).first()[0] or 0) + 1
     while True:
-        parts = parts.withColumn("source", F.floor(F.col("source") / FAN_IN).cast("int"))
-        parts = parts.groupBy("part", "source").applyInArrow(add, "part int, source int, counts binary")
         sources = -(-sources // FAN_IN)
+        parts = parts.withColumn("source", F.floor(F.col("source") / FAN_IN).cast("int"))
+        parts = parts.groupBy("part", "source").applyInArrow(add_all if sources == 1 else add, "part int, source int, counts binary")
         if sources == 1:
             break
-    steps = parts.mapInArrow(_steps, "part int, steps binary")
-    found = dict(steps.collect())
+    found = dict(parts.select("part", "counts").collect())
     empty = bytes((1 << COUNTER_BITS) // COUNTER_PARTS)
     return np.frombuffer(b"".join(found.get(p, empty) for p in range(COUNTER_PARTS)), np.uint8)
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        steps = [np.round(8 * np.log2(np.frombuffer(c.as_buffer(), np.int32) + 1.0)).astype(np.uint8).tobytes() for c in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(steps, pa.binary())], ["part", "steps"])
-
-
 _POSTING = [("gram", np.uint64), ("digest", np.int64), ("doc", np.int64), ("size", np.int32), ("place", np.int32), ("left", np.int64), ("right", np.int64)]
 
 
