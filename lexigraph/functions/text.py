@@ -45,6 +45,12 @@ def py_words(c) -> Column:
     return F.regexp_extract_all(col_(c), F.lit(f"[^{WHITESPACE_CLASS}]+"), 0)
 
 
+def first_words(c, n: int) -> Column:
+    """The first ``n`` words of ``py_words``; the text after them is not split."""
+    space, word = f"[{WHITESPACE_CLASS}]*+", f"[^{WHITESPACE_CLASS}]++"
+    return py_words(F.regexp_extract(col_(c), rf"\A(?:{space}{word}){{0,{n}}}+", 0))
+
+
 def percent_decode(c) -> Column:
     """``urllib.parse.unquote``: decode ``%XX`` escapes as UTF-8.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.text import py_strip, py_words
+from lexigraph.functions.text import first_words, py_strip
 
 SYSTEM_PROMPT = (
     "You are a financial analyst who reads finance articles and reference pages closely "
@@ -53,7 +53,7 @@ def prompt_messages(corpus: DataFrame, text: str = "text", keys=("fetch_id",)) -
 def standin_answer_expr(text: str = "text"):
     """The stand-in's answer and number of pairs, as column expressions."""
     t = F.coalesce(F.col(text), F.lit(""))
-    words = F.array_join(F.slice(py_words(t), 1, STANDIN_SUMMARY_WORDS), " ")
+    words = F.array_join(first_words(t, STANDIN_SUMMARY_WORDS), " ")
     # A match is "<word> <linking word> <word>" with single spaces and no
     # space inside a word, so splitting it on ' ' gives its three groups.
     matches = F.regexp_extract_all(t, F.lit(STANDIN_PATTERN), 0)

@@ -5,6 +5,9 @@ construction, with no vocabulary held on the driver.  Term frequencies are
 counted per row, document frequencies by a keyed aggregate, and the unit-length
 scaling by a window partitioned by the row key.  The k-means fit (``kmeans``) works on
 the same tables.
+
+Equal rows can be given once: ``copies`` then names the key column that tells how many
+rows each one stands for.
 """
 
 from __future__ import annotations
@@ -39,9 +42,14 @@ def term_vocabulary(counts: DataFrame) -> DataFrame:
     return numbered.select(F.col("term_id").cast("int").alias("term_id"), "term")
 
 
-def idf_table(counts: DataFrame, n_rows) -> DataFrame:
+def row_count(copies: str | None = None):
+    """The number of rows, as an aggregate."""
+    return F.coalesce(F.sum(copies), F.lit(0)) if copies else F.count(F.lit(1))
+
+
+def idf_table(counts: DataFrame, n_rows, copies: str | None = None) -> DataFrame:
     """Smoothed inverse document frequency per term: ln((1+n)/(1+df)) + 1."""
-    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = counts.groupBy("term").agg(row_count(copies).alias("df"))
     return df.select(
         "term", "df", (F.log((F.lit(1.0) + n_rows) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")
     )
@@ -60,26 +68,26 @@ def tfidf_from_counts(counts: DataFrame, keys: list[str], idf: DataFrame) -> Dat
     return raw.select(*keys, "term", (F.col("raw") / norm).alias("weight"))
 
 
-def tfidf_weights(rows: DataFrame, keys: list[str], text: str = "relations") -> DataFrame:
+def tfidf_weights(rows: DataFrame, keys: list[str], text: str = "relations", copies: str | None = None) -> DataFrame:
     """Smoothed TF-IDF of each row, scaled to unit length.
 
     ``n`` counts every row, including rows with no terms, which stay zero
     vectors and give no output.
     """
     counts = term_counts(rows, keys, text)
-    n_rows = rows.select(F.count(F.lit(1))).scalar()
-    return tfidf_from_counts(counts, keys, idf_table(counts, n_rows))
+    n_rows = rows.select(row_count(copies)).scalar()
+    return tfidf_from_counts(counts, keys, idf_table(counts, n_rows, copies))
 
 
-def mean_centroids(weights: DataFrame, rows: DataFrame, keys: list[str], group: str) -> DataFrame:
+def mean_centroids(weights: DataFrame, rows: DataFrame, keys: list[str], group: str, copies: str | None = None) -> DataFrame:
     """Mean vector of each group of rows (zero vectors included in the mean).
 
     ``group`` is a column of ``rows``; the result is ``(cluster_id, term,
     weight)`` with one centroid per group that has rows.
     """
-    sizes = rows.groupBy(F.col(group).alias("cluster_id")).agg(F.count(F.lit(1)).alias("n"))
+    sizes = rows.groupBy(F.col(group).alias("cluster_id")).agg(row_count(copies).alias("n"))
     tagged = weights.join(rows.select(*keys, F.col(group).alias("cluster_id")), keys)
-    sums = tagged.groupBy("cluster_id", "term").agg(F.sum("weight").alias("s"))
+    sums = tagged.groupBy("cluster_id", "term").agg(F.sum(F.col("weight") * (F.col(copies) if copies else 1)).alias("s"))
     return sums.join(sizes, "cluster_id").select(
         F.col("cluster_id").cast("int").alias("cluster_id"), "term", (F.col("s") / F.col("n")).alias("weight")
     )
@@ -155,7 +163,7 @@ def row_vectors(rows: DataFrame, keys: list[str], counts: DataFrame) -> DataFram
     return rows.select(*keys).join(named, keys, "left").withColumn("vector", F.coalesce("vector", F.lit("")))
 
 
-def kmeans_assign(rows: DataFrame, keys: list[str], k: int = 10, text: str = "relations") -> DataFrame:
+def kmeans_assign(rows: DataFrame, keys: list[str], k: int = 10, text: str = "relations", copies: str | None = None) -> DataFrame:
     """Fit Euclidean k-means on the TF-IDF vectors and return ``rows`` with ``cluster_id``.
 
     ``k`` is lowered to the number of distinct vectors when there are fewer, and exactly
@@ -164,8 +172,8 @@ def kmeans_assign(rows: DataFrame, keys: list[str], k: int = 10, text: str = "re
     """
     counts = cut_lineage(term_counts(rows, keys, text))
     named = cut_lineage(row_vectors(rows, keys, counts))
-    idf = idf_table(counts, named.count())
-    vectors = named.groupBy("vector").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*keys)).alias("first"))
+    idf = idf_table(counts, named.select(row_count(copies)).scalar(), copies)
+    vectors = named.groupBy("vector").agg(row_count(copies).alias("n"), F.min(F.struct(*keys)).alias("first"))
     firsts = vectors.select("vector", "first.*")
     weights = tfidf_from_counts(counts.join(firsts, keys), ["vector"], idf)
     clusters = cut_lineage(kmeans(weights, vectors.select("vector", "n"), k).join(vectors.select("vector", "first"), "vector"))

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.functions.spreading import spread
 from lexigraph.functions.text import py_strip
 from lexigraph.operators import crawl as C
 from lexigraph.operators import extract as X
@@ -32,32 +33,36 @@ def build_graph(manifest: DataFrame, fetched_pages: DataFrame, entities: DataFra
     """Run every stage and return the merged edge set with ``is_new``.
 
     Outputs under ``out_dir``: ``records`` (JSON Lines per source), the set
-    aside lines, ``answers`` (stand-in answers keyed by document, stored
+    aside lines, ``answers`` (a stand-in answer for each page and site, stored
     before parsing), ``rejects`` (quarantined relation lines), ``graph`` (the
     store: vertices, then edges) and ``topics`` (keyword and assignment CSVs).
     Running it twice gives the same edges and adds nothing to the store.
     """
     spark = manifest.sparkSession
-    recs = run_crawl_to_records(manifest, fetched_pages, out_dir)["records"]
-    docs = recs.select("line_no", "fetch_id", "source", "text")
-    answers = I.standin_answers(docs, keys=("line_no", "fetch_id", "source"))
-    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
-    stored = spark.read.parquet(f"{out_dir}/answers")
-    lines = stored.select("line_no", "fetch_id", "answer").withColumnRenamed("line_no", "record_line")
-    exploded = explode_relation_lines(lines, ["record_line", "fetch_id"])
-    parsed = cut_lineage(T.parse_lines(exploded))
-    parsed.filter(F.col("reason").isNotNull() & (F.col("reason") != "empty")).select(
-        "record_line", "fetch_id", "line_no", "line", "reason"
-    ).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    triples = parsed.filter(F.col("reason").isNull()).select(
-        "record_line", "fetch_id", "line_no", "src", "relation", "dst"
-    )
-    store = load_triples_into_store(spark, triples, entities, relations, f"{out_dir}/graph")
-    # A triple is keyed by its record (manifest line) and its relation line.
-    keys = ["record_line", "line_no"]
-    texts = cut_lineage(triples.select(*keys, T.triple_text().alias("relations")))
-    fit = fit_topics(texts, topics, keys=keys)
-    write_cluster_csvs(fit["keywords"], cluster_report(fit["assigned"], keys), f"{out_dir}/topics")
+    crawled = run_crawl_to_records(manifest, fetched_pages, out_dir)
+    # Records of one page and site have the same text: the first of them is asked about and
+    # parsed for all.
+    document = ["fetch_id", "source"]
+    I.standin_answers(crawled["documents"], keys=("line_no", *document)).write.mode("overwrite").parquet(f"{out_dir}/answers")
+    stored = spark.read.parquet(f"{out_dir}/answers").withColumnRenamed("line_no", "first_line")
+    parsed = cut_lineage(T.parse_lines(explode_relation_lines(stored, ["first_line", *document])))
+    stated = parsed.filter(F.col("reason").isNull())
+    store = load_triples_into_store(spark, stated, entities, relations, f"{out_dir}/graph")
+
+    # Rejects and topics count a relation line once for each record (manifest line).
+    records = crawled["lines"].select(F.col("line_no").alias("record_line"), *document)
+
+    def for_each_record(lines: DataFrame) -> DataFrame:
+        dealt, lines = spread(records, lines, document, ["record_line"])
+        return dealt.join(lines, [*document, "salt"])
+
+    rejected = parsed.filter(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
+    for_each_record(rejected).select("record_line", "fetch_id", "line_no", "line", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    texts = stated.join(records.groupBy(document).agg(F.count("*").alias("records")), document)
+    keys = ["first_line", "line_no", *document, "records"]
+    fit = fit_topics(cut_lineage(texts.select(*keys, T.triple_text().alias("relations"))), topics, keys=keys, copies="records")
+    assigned = for_each_record(fit["assigned"])
+    write_cluster_csvs(fit["keywords"], cluster_report(assigned, ["record_line", "line_no"]), f"{out_dir}/topics")
     before = relations.select("src", "relation", "dst", F.lit(False).alias("is_new"))
     out = store.edges().join(before, ["src", "relation", "dst"], "left")
     return out.select("src", "relation", "dst", F.coalesce("is_new", F.lit(True)).alias("is_new"))

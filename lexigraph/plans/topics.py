@@ -88,16 +88,17 @@ def cluster_csv_sinks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
-def fit_topics(rows: DataFrame, k: int = 10, keys=KEYS) -> dict:
+def fit_topics(rows: DataFrame, k: int = 10, keys=KEYS, copies: str | None = None) -> dict:
     """Fit k-means on the rows' TF-IDF vectors.
 
     Returns the rows with ``cluster_id``, the centroids in table form (each
     the mean of its rows' vectors), the cluster keywords and the weights.
+    ``copies`` names the key column that counts the equal rows each one stands for.
     """
     keys = list(keys)
-    weights = cut_lineage(K.tfidf_weights(rows, keys))
-    assigned = cut_lineage(K.kmeans_assign(rows, keys, k=k))
-    centroids = cut_lineage(K.mean_centroids(weights, assigned, keys, "cluster_id"))
+    weights = cut_lineage(K.tfidf_weights(rows, keys, copies=copies))
+    assigned = cut_lineage(K.kmeans_assign(rows, keys, k=k, copies=copies))
+    centroids = cut_lineage(K.mean_centroids(weights, assigned, keys, "cluster_id", copies))
     keywords = K.top_terms(centroids, 1)
     return {"assigned": assigned, "centroids": centroids, "keywords": keywords, "weights": weights}
 
